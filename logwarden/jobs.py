@@ -14,7 +14,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.timeutil import UTC, cutoff, to_instant
-from logwarden.plans import api_abuse, audit, credential, takeover
+from logwarden.plans import api_abuse, approx, audit, behaviour, credential, integrity, metrics, packs, takeover, triage
+from logwarden.schemas import SECURITY_TABLES
+from logwarden.sources.outputs import output_location
 from logwarden.sources.tables import load_tables
 
 AS_OF_CONF = "logwarden.as_of"
@@ -295,6 +297,8 @@ def sql_fields(params: dict, as_of: datetime) -> dict:
             fields[key] = value
     if "lookback" in params:
         fields["cutoff"] = _sql_instant(cutoff(as_of, params["lookback"]))
+    if "history" in params and "lookback" in params:
+        fields["history_cutoff"] = _sql_instant(cutoff(as_of, params["lookback"] + params["history"]))
     if "baseline" in params:
         fields["baseline_cutoff"] = _sql_instant(cutoff(as_of, params["baseline"]))
     if "sigmas" in params:
@@ -307,8 +311,145 @@ def sql_fields(params: dict, as_of: datetime) -> dict:
 
 def job_sql(name: str, as_of: datetime | None = None) -> str | None:
     """DuckDB statement stating what job ``name`` returns, or None when it has none."""
+    if name in _SUMMARIES:
+        detectors, builder = _SUMMARIES[name]
+        return builder({d: job_sql(d, as_of) for d in detectors})
     if name not in _DEFAULTS:
         return None
     template, defaults = _DEFAULTS[name]
     params = {**defaults, **job_parameters(name)}
     return template.format(**sql_fields(params, to_instant(as_of or DEFAULT_AS_OF)))
+
+
+# ---------------------------------------------------------------------------
+# Integrity, triage, dashboards, approximate statistics, behaviour and packs.
+
+
+
+def _stamp(as_of: datetime) -> str:
+    return as_of.strftime("%Y%m%dT%H%M%SZ")
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.constraint_violations(load_tables(spark, tables_dir, tuple(SECURITY_TABLES)))
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = load_tables(spark, tables_dir, tuple(SECURITY_TABLES))
+    return integrity.quarantine(spark, tables, output_location(spark, "quarantine"))
+
+
+def audit_details_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.audit_details(load_tables(spark, tables_dir, ("audit_log",))["audit_log"])
+
+
+def _review_overrides(names) -> dict:
+    return {name: job_parameters(name) for name in names}
+
+
+def ip_threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir, ("auth_events", "api_requests"))
+    return triage.ip_threat_summary(
+        t["auth_events"],
+        t["api_requests"],
+        as_of=evaluation_time(spark),
+        overrides=_review_overrides(triage.IP_DETECTORS),
+    )
+
+
+def user_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir, ("auth_events", "api_requests", "users"))
+    return triage.user_risk_summary(
+        t["auth_events"],
+        t["api_requests"],
+        t["users"],
+        as_of=evaluation_time(spark),
+        overrides=_review_overrides(triage.USER_DETECTORS),
+    )
+
+
+def daily_security_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir, ("auth_events", "api_requests", "audit_log"))
+    return metrics.daily_security_metrics(t["auth_events"], t["api_requests"], t["audit_log"])
+
+
+def login_failure_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.login_failure_histogram(load_tables(spark, tables_dir, ("auth_events",))["auth_events"])
+
+
+def request_rate_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.request_rate_histogram(load_tables(spark, tables_dir, ("api_requests",))["api_requests"])
+
+
+def daily_top_talkers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.daily_top_talkers(load_tables(spark, tables_dir, ("api_requests",))["api_requests"])
+
+
+def approx_distinct_ips_per_user_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_ips_per_user_daily(load_tables(spark, tables_dir, ("auth_events",))["auth_events"])
+
+
+def approx_distinct_targets_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_targets_per_ip(load_tables(spark, tables_dir, ("auth_events",))["auth_events"])
+
+
+def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_latency_percentiles(load_tables(spark, tables_dir, ("api_requests",))["api_requests"])
+
+
+def approx_heavy_hitter_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_ips(load_tables(spark, tables_dir, ("api_requests",))["api_requests"])
+
+
+def login_hour_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    auth = load_tables(spark, tables_dir, ("auth_events",))["auth_events"]
+    return behaviour.login_hour_outliers(auth, as_of=evaluation_time(spark), **job_parameters("login_hour_outliers"))
+
+
+def linked_accounts_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.linked_accounts_by_ip(load_tables(spark, tables_dir, ("auth_events",))["auth_events"])
+
+
+def run_check_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    as_of = evaluation_time(spark)
+    tables = load_tables(spark, tables_dir)
+    out = output_location(spark, "check_pack", _stamp(as_of))
+    return packs.run_check_pack(spark, tables, as_of, out, _review_overrides(packs.CHECK_PACK))
+
+
+def run_anomaly_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    as_of = evaluation_time(spark)
+    tables = load_tables(spark, tables_dir)
+    out = output_location(spark, "anomaly_pack", _stamp(as_of))
+    return packs.run_anomaly_pack(spark, tables, as_of, out, _review_overrides(packs.ANOMALY_PACK))
+
+
+def backfill_daily_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both packs at default parameters for each day of the review period."""
+    as_of = evaluation_time(spark)
+    last = (as_of - timedelta(days=1)).date()
+    first = (as_of - REVIEW_PERIOD).date()
+    out = output_location(spark, "daily_findings", f"{first.isoformat()}_{last.isoformat()}")
+    return packs.backfill_daily_findings(spark, load_tables(spark, tables_dir), first, last, out)
+
+
+_DEFAULTS.update(
+    {
+        "constraint_violations": (integrity.CONSTRAINT_VIOLATIONS_SQL, {}),
+        "daily_security_metrics": (metrics.DAILY_SECURITY_METRICS_SQL, {}),
+        "login_failure_histogram": (metrics.LOGIN_FAILURE_HISTOGRAM_SQL, {}),
+        "request_rate_histogram": (metrics.REQUEST_RATE_HISTOGRAM_SQL, {}),
+        "daily_top_talkers": (metrics.DAILY_TOP_TALKERS_SQL, {"k": 10}),
+        "login_hour_outliers": (
+            behaviour.LOGIN_HOUR_OUTLIERS_SQL,
+            {"lookback": timedelta(hours=24), "history": timedelta(days=30), "min_history": 20, "max_share": 0.02},
+        ),
+        "linked_accounts_by_ip": (behaviour.LINKED_ACCOUNTS_BY_IP_SQL, {"max_users": 50}),
+    }
+)
+
+
+_SUMMARIES = {
+    "ip_threat_summary": (triage.IP_DETECTORS, triage.ip_threat_summary_sql),
+    "user_risk_summary": (triage.USER_DETECTORS, triage.user_risk_summary_sql),
+}

@@ -26,7 +26,7 @@ def privileged_actions(
 ) -> DataFrame:
     """Whole audit rows of the listed actions (exact text) in the window."""
     rows = in_window(audit.where(F.col("action").isin(*actions)), to_instant(as_of), lookback)
-    return rows.select(*AUDIT_COLUMNS).orderBy(F.desc("event_time"))
+    return rows.select(*AUDIT_COLUMNS)
 
 
 def critical_actions(
@@ -43,7 +43,6 @@ def critical_actions(
     return (
         rows.join(accounts, "actor_id")
         .select("actor", "action", "target_type", "target_id", "details", "event_time")
-        .orderBy(F.desc("event_time"))
     )
 
 
@@ -70,7 +69,6 @@ def audit_bursts(
             email_alias="actor",
         )
         .where(F.col("actions_15m") >= min_actions)
-        .orderBy(F.desc("actions_15m"))
     )
 
 
@@ -128,13 +126,12 @@ def audit_coverage_daily(
         flagged.groupBy(F.to_date(time_col).alias("day"))
         .agg(F.count(F.lit(1)).alias("records"), F.sum("unaudited").alias("unaudited"))
         .withColumn("unaudited_share", F.col("unaudited") / F.col("records"))
-        .orderBy("day")
     )
 
 
 def audit_id_gaps(audit: DataFrame, *, id_col: str = "audit_id", bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Inclusive ranges of audit sequence numbers missing between present ones."""
-    return sequence_gaps(audit, id_col, bucket_size).orderBy("gap_start")
+    return sequence_gaps(audit, id_col, bucket_size)
 
 
 def critical_actions_after_new_ip(
@@ -157,7 +154,6 @@ def critical_actions_after_new_ip(
     return (
         rows.join(new_ips, "actor_id")
         .select("audit_id", "actor_id", "action", "event_time", "new_ips")
-        .orderBy(F.desc("event_time"))
     )
 
 
