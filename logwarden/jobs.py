@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.functions.timeutil import UTC, cutoff, to_instant
 from logwarden.plans import api_abuse, approx, audit, behaviour, credential, integrity, metrics, packs, takeover, triage
 from logwarden.schemas import SECURITY_TABLES
-from logwarden.sources.outputs import output_location
+from logwarden.sources import store
+from logwarden.sources.outputs import output_location, store_location
 from logwarden.sources.tables import load_tables
 
 AS_OF_CONF = "logwarden.as_of"
@@ -453,3 +454,35 @@ _SUMMARIES = {
     "ip_threat_summary": (triage.IP_DETECTORS, triage.ip_threat_summary_sql),
     "user_risk_summary": (triage.USER_DETECTORS, triage.user_risk_summary_sql),
 }
+
+
+# ---------------------------------------------------------------------------
+# Store jobs.  Each source directory gets its own store under the store location.
+
+
+def store_for(spark: SparkSession, tables_dir: str) -> str:
+    """The store that holds the tables loaded from ``tables_dir``."""
+    import os
+
+    return os.path.join(store_location(spark), os.path.basename(os.path.normpath(tables_dir)))
+
+
+def initialize_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = load_tables(spark, tables_dir, tuple(SECURITY_TABLES))
+    return store.initialize_store(spark, tables, store_for(spark, tables_dir))
+
+
+def reset_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = load_tables(spark, tables_dir, tuple(SECURITY_TABLES))
+    return store.reset_store(spark, tables, store_for(spark, tables_dir))
+
+
+def load_security_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw tables and replace the loaded store with them if they are clean."""
+    import os
+
+    from logwarden.sources.tables import read_raw, table_path
+
+    raw = {t: read_raw(spark, table_path(tables_dir, t)) for t in SECURITY_TABLES}
+    location = os.path.join(store_location(spark), "loaded", os.path.basename(os.path.normpath(tables_dir)))
+    return store.load_security_tables(spark, raw, location, "overwrite", evaluation_time(spark))
