@@ -28,17 +28,51 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, or the one the
+    application already gave the context.
 
-    Jobs that cut lineage write there.  The folder must be on storage every
-    executor can reach; this library never picks a machine-local one itself.
+    Jobs that cut lineage write there, so it must be on storage every executor
+    can reach; this library never picks a machine-local folder itself.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running "
-            "jobs that checkpoint"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    current = spark.sparkContext.getCheckpointDir()
+    if path:
+        if current is None:
+            spark.sparkContext.setCheckpointDir(path)
+        return path
+    if current:
+        return current
+    raise RuntimeError(
+        "no checkpoint folder: start the session with spark.checkpoint.dir on shared storage"
+    )
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    Pandas-based operators run library functions inside Python workers.  When
+    the package is not installed on the executors (pass it with ``--py-files``
+    on a cluster), a zip of it is added to the context, which Spark copies to
+    every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    handle, archive = tempfile.mkstemp(prefix="logwarden-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
