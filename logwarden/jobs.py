@@ -486,3 +486,13 @@ def load_security_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = {t: read_raw(spark, table_path(tables_dir, t)) for t in SECURITY_TABLES}
     location = os.path.join(store_location(spark), "loaded", os.path.basename(os.path.normpath(tables_dir)))
     return store.load_security_tables(spark, raw, location, "overwrite", evaluation_time(spark))
+
+
+def login_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the takeover-risk model on history and score the review window's logins."""
+    from logwarden.models.login_risk import login_risk
+
+    t = load_tables(spark, tables_dir, ("auth_events", "api_requests", "users"))
+    return login_risk(
+        t["auth_events"], t["api_requests"], t["users"], as_of=evaluation_time(spark), lookback=REVIEW_PERIOD
+    )
