@@ -227,7 +227,7 @@ def critical_actions_after_new_ip(spark: SparkSession, tables_dir: str) -> DataF
 # ---------------------------------------------------------------------------
 # Reference SQL of each job, with the job's own parameters filled in.
 
-_DEFAULTS = {
+REFERENCE_SQL = {
     "brute_force_logins": (credential.BRUTE_FORCE_LOGINS_SQL, {"lookback": timedelta(minutes=15), "min_failures": 5}),
     "credential_stuffing": (credential.CREDENTIAL_STUFFING_SQL, {"lookback": timedelta(minutes=30), "min_users": 10}),
     "failed_logins_by_ip": (credential.FAILED_LOGINS_BY_IP_SQL, {"lookback": timedelta(minutes=15), "min_failures": 10}),
@@ -312,12 +312,12 @@ def sql_fields(params: dict, as_of: datetime) -> dict:
 
 def job_sql(name: str, as_of: datetime | None = None) -> str | None:
     """DuckDB statement stating what job ``name`` returns, or None when it has none."""
-    if name in _SUMMARIES:
-        detectors, builder = _SUMMARIES[name]
+    if name in SUMMARY_SQL:
+        detectors, builder = SUMMARY_SQL[name]
         return builder({d: job_sql(d, as_of) for d in detectors})
-    if name not in _DEFAULTS:
+    if name not in REFERENCE_SQL:
         return None
-    template, defaults = _DEFAULTS[name]
+    template, defaults = REFERENCE_SQL[name]
     params = {**defaults, **job_parameters(name)}
     return template.format(**sql_fields(params, to_instant(as_of or DEFAULT_AS_OF)))
 
@@ -434,7 +434,7 @@ def backfill_daily_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packs.backfill_daily_findings(spark, load_tables(spark, tables_dir), first, last, out)
 
 
-_DEFAULTS.update(
+REFERENCE_SQL.update(
     {
         "constraint_violations": (integrity.CONSTRAINT_VIOLATIONS_SQL, {}),
         "daily_security_metrics": (metrics.DAILY_SECURITY_METRICS_SQL, {}),
@@ -450,7 +450,7 @@ _DEFAULTS.update(
 )
 
 
-_SUMMARIES = {
+SUMMARY_SQL = {
     "ip_threat_summary": (triage.IP_DETECTORS, triage.ip_threat_summary_sql),
     "user_risk_summary": (triage.USER_DETECTORS, triage.user_risk_summary_sql),
 }

@@ -162,19 +162,28 @@ def quarantine_reasons(split: Mapping[str, tuple[DataFrame, DataFrame]]) -> Data
 
 
 def quarantine(spark, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Store valid rows under ``out_dir/valid/<table>`` and set-aside rows, with
-    their reasons, under ``out_dir/rejected/<table>``.
+    """Store valid rows under ``out_dir/<table>/verdict=valid`` and set-aside rows,
+    with their reasons, under ``out_dir/<table>/verdict=rejected``.
 
-    Returns one row per set-aside row and failed check, read back from what was
-    written.  Each table is replaced as a whole, so re-running converges.
+    Each table is checked once and written once, split by verdict.  Returns one
+    row per set-aside row and failed check, read back from what was written.
+    Each table is replaced as a whole, so re-running converges.
     """
-    split = split_valid_rows(tables)
-    for table, (valid, rejected) in split.items():
-        valid.write.mode("overwrite").parquet(os.path.join(out_dir, "valid", table))
-        rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected", table))
-    written = {
-        table: (None, spark.read.parquet(os.path.join(out_dir, "rejected", table))) for table in split
-    }
+    users = tables["users"].distinct()
+    written = {}
+    for table in ("users", "auth_events", "api_requests", "audit_log"):
+        df = tables[table]
+        checked = _failed_checks(df.distinct(), table, users)
+        verdict = F.when(F.size("_failed") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
+        path = os.path.join(out_dir, table)
+        (
+            checked.select(*df.columns, F.col("_failed").alias("reasons"), verdict.alias("verdict"))
+            .write.mode("overwrite")
+            .partitionBy("verdict")
+            .parquet(path)
+        )
+        stored = spark.read.parquet(path)
+        written[table] = (None, stored.where(F.col("verdict") == "rejected").drop("verdict"))
     return quarantine_reasons(written)
 
 

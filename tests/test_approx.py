@@ -27,7 +27,7 @@ def test_distinct_ips_per_user_daily(tables):
     auth = tables["auth_events"]
     got = approx.approx_distinct_ips_per_user_daily(auth)
     ok = auth.where(
-        (F.col("event_type") == "login") & (F.col("success") == True) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()  # noqa: E712
+        (F.col("event_type") == "login") & F.col("success") & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
     exact = ok.groupBy(F.to_date("event_time").alias("day"), "user_id").agg(F.count_distinct("ip_address").alias("n"))
     joined = got.join(exact, ["day", "user_id"], "full").collect()
