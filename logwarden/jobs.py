@@ -61,6 +61,8 @@ JOB_PARAMETERS: dict[str, dict] = {
     "takeover_after_guessing": {"lookback": REVIEW_PERIOD},
     "new_device_and_ip_logins": {},
     "critical_actions_after_new_ip": {"lookback": REVIEW_PERIOD},
+    "password_reset_bursts": {"lookback": REVIEW_PERIOD},
+    "denial_spikes": {"lookback": REVIEW_PERIOD},
 }
 
 
@@ -208,6 +210,14 @@ def audit_id_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, audit.audit_id_gaps, "audit_id_gaps", "audit_log")
 
 
+def password_reset_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run(spark, tables_dir, credential.password_reset_bursts, "password_reset_bursts", "auth_events")
+
+
+def denial_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run(spark, tables_dir, api_abuse.denial_spikes, "denial_spikes", "api_requests")
+
+
 def audit_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = load_tables(spark, tables_dir, ("transactions", "audit_log"))
     return audit.audit_coverage_daily(loaded["transactions"], loaded["audit_log"])
@@ -298,6 +308,10 @@ def sql_fields(params: dict, as_of: datetime) -> dict:
             fields[key] = value
     if "lookback" in params:
         fields["cutoff"] = _sql_instant(cutoff(as_of, params["lookback"]))
+    if "trailing_hours" in params and "lookback" in params:
+        fields["trailing_start"] = _sql_instant(
+            cutoff(as_of, params["lookback"] + timedelta(hours=params["trailing_hours"]))
+        )
     if "history" in params and "lookback" in params:
         fields["history_cutoff"] = _sql_instant(cutoff(as_of, params["lookback"] + params["history"]))
     if "baseline" in params:
@@ -446,6 +460,14 @@ REFERENCE_SQL.update(
             {"lookback": timedelta(hours=24), "history": timedelta(days=30), "min_history": 20, "max_share": 0.02},
         ),
         "linked_accounts_by_ip": (behaviour.LINKED_ACCOUNTS_BY_IP_SQL, {"max_users": 50}),
+        "password_reset_bursts": (
+            credential.PASSWORD_RESET_BURSTS_SQL,
+            {"lookback": timedelta(hours=1), "min_resets": 3},
+        ),
+        "denial_spikes": (
+            api_abuse.DENIAL_SPIKES_SQL,
+            {"lookback": timedelta(hours=48), "trailing_hours": 24, "sigmas": 3, "min_denials": 10},
+        ),
     }
 )
 

@@ -35,9 +35,15 @@ def pool_by_email(
     return joined.groupBy(F.col("email").alias(email_alias)).agg(*aggs)
 
 
-def anti_join_reduced(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose ``keys`` equal no row of ``right`` (NULL equals nothing)."""
+def anti_join_reduced(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_unique: bool = False
+) -> DataFrame:
+    """Rows of ``left`` whose ``keys`` equal no row of ``right`` (NULL equals nothing).
+
+    With ``left_unique`` (``left`` holds each key once) the left side itself is
+    the probe, so its scan and shuffle are shared rather than repeated.
+    """
     keys = list(keys)
-    probe = left.select(*keys).distinct()
+    probe = left.select(*keys) if left_unique else left.select(*keys).distinct()
     seen = right.select(*keys).join(probe, keys, "left_semi").distinct()
     return left.join(seen, keys, "left_anti")

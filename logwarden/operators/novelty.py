@@ -40,4 +40,4 @@ def new_keys(
         recent_keys = recent.groupBy(*keys).agg(F.max(time_col).alias(last_seen))
     else:
         recent_keys = recent.select(*keys).distinct()
-    return anti_join_reduced(recent_keys, history.select(*keys), keys)
+    return anti_join_reduced(recent_keys, history.select(*keys), keys, left_unique=True)

@@ -203,3 +203,28 @@ def test_takeover_after_guessing_window(spark):
     data += [(60, 1, "ip", "b", "login", True, at(0)), (60, 1, "ip", "b", "login", True, at(0))]
     got = takeover.takeover_after_guessing(b.auth(spark, data), as_of=AS_OF).collect()
     assert [(r["event_id"], r["failures_before"]) for r in got] == [(60, 5)]
+
+
+def test_denial_spikes_against_trailing_hours(spark):
+    data = []
+    rid = 0
+    for h in range(-30, 0):
+        for _ in range(2):
+            rid += 1
+            data.append((rid, 1, "ip", "GET", "/a", 401, 1, at(h * 60)))
+    for _ in range(30):
+        rid += 1
+        data.append((rid, 1, "ip", "GET", "/a", 403, 1, at(5)))
+    got = api_abuse.denial_spikes(b.api(spark, data), as_of=AS_OF).collect()
+    assert [r["denials"] for r in got] == [30]
+    assert got[0]["trailing_mean"] == 2.0 and got[0]["trailing_std"] == 0.0
+    quiet = api_abuse.denial_spikes(b.api(spark, data[:-21]), as_of=AS_OF).collect()
+    assert quiet == []
+
+
+def test_password_reset_bursts(spark):
+    data = [(i, 7, f"10.0.0.{i}", "a", "password_reset", i % 2 == 0, at()) for i in range(3)]
+    data += [(10 + i, 8, "10.0.1.1", "a", "password_reset", True, at()) for i in range(2)]
+    data += [(20 + i, 8, "10.0.1.1", "a", "login", True, at()) for i in range(5)]
+    got = credential.password_reset_bursts(b.auth(spark, data), as_of=AS_OF).collect()
+    assert [(r["user_id"], r["resets"], r["distinct_ips"], r["successful_resets"]) for r in got] == [(7, 3, 3, 2)]
