@@ -127,7 +127,11 @@ def day_end(day: date) -> datetime:
 
 
 def daily_findings(tables: Tables, day: date, overrides=None) -> DataFrame:
-    """Findings of both packs for one day, evaluated at the following midnight."""
+    """Findings of both packs for one day, evaluated at the following midnight.
+
+    This replays each detector as defined; ``backfill_daily_findings`` computes
+    the same counts for many days at once.
+    """
     as_of = day_end(day)
     shown = visible_at(tables, as_of)
     results = {**pack_results(CHECK_PACK, shown, as_of, overrides), **pack_results(ANOMALY_PACK, shown, as_of, overrides)}
@@ -147,26 +151,46 @@ def backfill_daily_findings(
     last_day: date,
     out_dir: str,
     overrides=None,
+    chunk_days: int = 31,
 ) -> DataFrame:
-    """Replay both packs for each day from ``first_day`` to ``last_day``.
+    """Both packs' findings for each day from ``first_day`` to ``last_day``.
 
-    Each day's counts are written to their own ``day=`` partition, and days
-    already written are skipped, so an interrupted backfill resumes where it
-    stopped.  Returns the findings of the whole range.
+    Days are computed together, one pass per detector over a run of up to
+    ``chunk_days`` days (see ``logwarden.plans.backfill``), and written as one
+    ``day=`` folder each.  Days already written are skipped, so an interrupted
+    backfill resumes at the days still missing.  Returns the whole range.
     """
+    from logwarden.plans.backfill import backfill_counts
+
     done = _written_days(spark, out_dir)
-    day = first_day
-    while day <= last_day:
-        if day not in done:
-            findings = daily_findings(tables, day, overrides).drop("day").coalesce(1)
-            findings.write.mode("overwrite").parquet(os.path.join(out_dir, f"day={day.isoformat()}"))
-        day += timedelta(days=1)
+    missing = [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    missing = [d for d in missing if d not in done]
+    for run_first, run_last in _runs(missing, chunk_days):
+        (
+            backfill_counts(tables, run_first, run_last, overrides)
+            .repartition("day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(out_dir)
+        )
     result = spark.read.parquet(out_dir)
     return result.where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day))).select(
         F.col("day").cast("date"), "detector", "findings"
     )
 
 
+def _runs(days: list[date], longest: int) -> list[tuple[date, date]]:
+    """Contiguous runs of ``days`` (sorted), each at most ``longest`` days long."""
+    runs: list[tuple[date, date]] = []
+    for d in sorted(days):
+        if runs and d == runs[-1][1] + timedelta(days=1) and (d - runs[-1][0]).days < longest:
+            runs[-1] = (runs[-1][0], d)
+        else:
+            runs.append((d, d))
+    return runs
+
+
 def _written_days(spark: SparkSession, path: str) -> set:
     try:
         written = spark.read.parquet(path)

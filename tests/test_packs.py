@@ -48,6 +48,22 @@ def test_backfill_hides_later_rows_and_resumes(spark, small_dir):
     assert day["slow_requests"] == packs.pack_results(packs.CHECK_PACK, shown, as_of)["slow_requests"].count()
 
 
+def test_day_vectorized_counts_equal_daily_replay(spark, sf_dir):
+    from logwarden import jobs
+    from logwarden.plans.backfill import backfill_counts
+
+    tables = load_tables(spark, sf_dir, tuple(ALL_TABLES))
+    first, last = date(2026, 3, 21), date(2026, 3, 23)
+    for overrides in (None, {n: jobs.job_parameters(n) for n in (*packs.CHECK_PACK, *packs.ANOMALY_PACK)}):
+        got = {(r["day"], r["detector"]): r["findings"] for r in backfill_counts(tables, first, last, overrides).collect()}
+        want = {}
+        for i in range(3):
+            for r in packs.daily_findings(tables, first + __import__("datetime").timedelta(days=i), overrides).collect():
+                want[(r["day"], r["detector"])] = r["findings"]
+        assert got == want
+        assert any(want.values())
+
+
 def test_triage_lists_are_sorted_and_counted(spark, sf_dir):
     tables = load_tables(spark, sf_dir, ("auth_events", "api_requests", "users"))
     wide = {n: {"lookback": __import__("datetime").timedelta(days=7)} for n in triage.IP_DETECTORS}
