@@ -460,6 +460,9 @@ REFERENCE_SQL.update(
             {"lookback": timedelta(hours=24), "history": timedelta(days=30), "min_history": 20, "max_share": 0.02},
         ),
         "linked_accounts_by_ip": (behaviour.LINKED_ACCOUNTS_BY_IP_SQL, {"max_users": 50}),
+        "quarantine_invalid_rows": (integrity.QUARANTINE_REASONS_SQL, {}),
+        "load_security_tables": (integrity.LOAD_OUTCOME_SQL, {}),
+        "reset_store": (store.STORED_ROW_COUNTS_SQL, {}),
         "password_reset_bursts": (
             credential.PASSWORD_RESET_BURSTS_SQL,
             {"lookback": timedelta(hours=1), "min_resets": 3},

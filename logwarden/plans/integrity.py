@@ -247,3 +247,50 @@ UNION ALL SELECT 'audit_log', 'foreign_key', 'actor_id',
        (SELECT COUNT(*) FROM audit_log WHERE actor_id IS NOT NULL AND actor_id NOT IN (SELECT user_id FROM known))
 UNION ALL SELECT 'audit_log', 'json', 'details', (SELECT COUNT(*) FROM audit_log WHERE details IS NOT NULL AND NOT json_valid(details))
 """
+
+
+# One row per set-aside row and failed check, after exact repeats are kept once.
+QUARANTINE_REASONS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM users),
+known AS (SELECT DISTINCT user_id FROM u WHERE user_id IS NOT NULL),
+a AS (SELECT DISTINCT * FROM auth_events),
+r AS (SELECT DISTINCT * FROM api_requests),
+l AS (SELECT DISTINCT * FROM audit_log),
+uk AS (SELECT *, COUNT(user_id) OVER (PARTITION BY user_id) AS n_id,
+              COUNT(email) OVER (PARTITION BY email) AS n_email FROM u),
+ak AS (SELECT *, COUNT(event_id) OVER (PARTITION BY event_id) AS n_id FROM a),
+rk AS (SELECT *, COUNT(request_id) OVER (PARTITION BY request_id) AS n_id FROM r),
+lk AS (SELECT *, COUNT(audit_id) OVER (PARTITION BY audit_id) AS n_id FROM l)
+SELECT 'users' AS "table", user_id AS row_id, 'primary_key' AS reason, 'user_id' AS "column" FROM uk WHERE user_id IS NULL OR n_id > 1
+UNION ALL SELECT 'users', user_id, 'unique', 'email' FROM uk WHERE email IS NOT NULL AND n_email > 1
+UNION ALL SELECT 'users', user_id, 'not_null', 'email' FROM uk WHERE email IS NULL
+UNION ALL SELECT 'auth_events', event_id, 'primary_key', 'event_id' FROM ak WHERE event_id IS NULL OR n_id > 1
+UNION ALL SELECT 'auth_events', event_id, 'not_null', 'ip_address' FROM ak WHERE ip_address IS NULL
+UNION ALL SELECT 'auth_events', event_id, 'not_null', 'event_type' FROM ak WHERE event_type IS NULL
+UNION ALL SELECT 'auth_events', event_id, 'foreign_key', 'user_id' FROM ak WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM known)
+UNION ALL SELECT 'api_requests', request_id, 'primary_key', 'request_id' FROM rk WHERE request_id IS NULL OR n_id > 1
+UNION ALL SELECT 'api_requests', request_id, 'not_null', 'ip_address' FROM rk WHERE ip_address IS NULL
+UNION ALL SELECT 'api_requests', request_id, 'foreign_key', 'user_id' FROM rk WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM known)
+UNION ALL SELECT 'audit_log', audit_id, 'primary_key', 'audit_id' FROM lk WHERE audit_id IS NULL OR n_id > 1
+UNION ALL SELECT 'audit_log', audit_id, 'not_null', 'action' FROM lk WHERE action IS NULL
+UNION ALL SELECT 'audit_log', audit_id, 'foreign_key', 'actor_id' FROM lk WHERE actor_id IS NOT NULL AND actor_id NOT IN (SELECT user_id FROM known)
+UNION ALL SELECT 'audit_log', audit_id, 'json', 'details' FROM lk WHERE details IS NOT NULL AND NOT json_valid(details)
+"""
+
+# Per table: rows a clean-only load writes (all or nothing) and its violations.
+LOAD_OUTCOME_SQL = (
+    """
+WITH v AS (SELECT "table", SUM(violations) AS violations FROM ("""
+    + CONSTRAINT_VIOLATIONS_SQL
+    + """) GROUP BY 1),
+n AS (
+  SELECT 'users' AS "table", COUNT(*) AS c FROM users
+  UNION ALL SELECT 'auth_events', COUNT(*) FROM auth_events
+  UNION ALL SELECT 'api_requests', COUNT(*) FROM api_requests
+  UNION ALL SELECT 'audit_log', COUNT(*) FROM audit_log
+)
+SELECT v."table", CASE WHEN (SELECT SUM(violations) FROM v) = 0 THEN n.c ELSE 0 END::BIGINT AS written,
+       v.violations::BIGINT AS violations
+FROM v JOIN n USING ("table")
+"""
+)

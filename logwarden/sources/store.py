@@ -327,3 +327,12 @@ def cluster_log_tables(spark: SparkSession, location: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Rows of each security table, as stored after a reset from those tables.
+STORED_ROW_COUNTS_SQL = """
+SELECT 'users' AS "table", COUNT(*) AS stored FROM users
+UNION ALL SELECT 'auth_events', COUNT(*) FROM auth_events
+UNION ALL SELECT 'api_requests', COUNT(*) FROM api_requests
+UNION ALL SELECT 'audit_log', COUNT(*) FROM audit_log
+"""
