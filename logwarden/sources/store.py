@@ -87,19 +87,32 @@ def committed_batches(spark: SparkSession, location: str) -> set[str]:
     return {r["batch"] for r in _commit_rows(spark, location) if r["batch"]}
 
 
-def read_stored(spark: SparkSession, location: str, table: str, with_layout: bool = False) -> DataFrame:
-    """The committed rows of ``table``; empty with the declared schema when there are none."""
+def read_stored(
+    spark: SparkSession, location: str, table: str, with_layout: bool = False, with_dates: bool = False
+) -> DataFrame:
+    """The committed rows of ``table``; empty with the declared schema when there are none.
+
+    ``with_layout`` keeps the store's ``commit`` and ``event_date`` columns;
+    ``with_dates`` keeps only ``event_date`` on logs, which lets the detectors'
+    window filters skip whole date partitions.
+    """
     ids = visible_commits(spark, location, table)
     schema = stored_schema(table)
     if not ids:
         df = spark.createDataFrame([], schema)
     else:
         df = spark.read.schema(schema).parquet(os.path.join(location, table)).where(F.col("commit").isin(ids))
-    return df if with_layout else df.select(*schema_of(table).names)
+    if with_layout:
+        return df
+    names = schema_of(table).names + (["event_date"] if with_dates and is_log(table) else [])
+    return df.select(*names)
 
 
-def read_store(spark: SparkSession, location: str, tables=tuple(SECURITY_TABLES)) -> dict[str, DataFrame]:
-    return {t: read_stored(spark, location, t) for t in tables}
+def read_store(
+    spark: SparkSession, location: str, tables=tuple(SECURITY_TABLES), with_dates: bool = True
+) -> dict[str, DataFrame]:
+    """The store's tables; logs keep ``event_date`` for partition pruning unless ``with_dates`` is off."""
+    return {t: read_stored(spark, location, t, with_dates=with_dates) for t in tables}
 
 
 def new_commit_id() -> str:

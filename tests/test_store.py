@@ -117,3 +117,28 @@ def test_append_mode_accepts_references_to_stored_accounts(spark):
     got = {r["table"]: (r["written"], r["violations"]) for r in store.load_security_tables(spark, more, loc, "append", at()).collect()}
     assert got["auth_events"] == (1, 0) and got["users"] == (1, 0)
     assert store.read_stored(spark, loc, "users").count() == 2
+
+
+def test_detectors_on_the_store_prune_dates_and_agree(spark, small_dir):
+    import contextlib
+    import io
+    from datetime import datetime, timedelta, timezone
+
+    from logwarden.plans import credential, takeover
+
+    loc = _fresh()
+    tables = _tables(spark, small_dir)
+    store.initialize_store(spark, tables, loc)
+    stored = store.read_store(spark, loc)
+    as_of = datetime(2026, 3, 25, tzinfo=timezone.utc)
+    week = timedelta(days=7)
+    for fn in (
+        lambda t: credential.brute_force_logins(t["auth_events"], as_of=as_of, lookback=week, min_failures=2),
+        lambda t: takeover.new_login_ips(t["auth_events"], t["users"], as_of=as_of),
+    ):
+        assert _multiset(fn(stored)) == _multiset(fn(tables))
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        credential.brute_force_logins(stored["auth_events"], as_of=as_of).explain("formatted")
+    partition_filters = [line for line in buffer.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert partition_filters and "event_date" in partition_filters[0] and ">= 2026-03-24)" in partition_filters[0]
