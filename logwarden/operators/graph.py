@@ -2,10 +2,13 @@
 
 Labels start as each account's own id and are propagated through shared
 addresses: an address takes the smallest label of its accounts, an account the
-smallest label of its addresses.  Every round is two joins and two map-side
-combined aggregations; rounds stop when no label changes, so their number
-follows the graph's diameter, not its size.  Labels are checkpointed each round
-to cut lineage, so a lost executor recomputes one round, not all of them.
+smallest label of its addresses.  Each round then jumps once more: an account
+takes the label of the account its label names when that is smaller (every
+label is the id of an account in the same cluster), which halves long chains,
+so the number of rounds grows with the logarithm of a cluster's diameter rather
+than with the diameter.  Every round is a few joins and map-side combined
+aggregations; rounds stop when no label changes.  Labels are checkpointed each
+round to cut lineage, so a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     labels = edges.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
     for _ in range(max_rounds):
         via_labels = edges.join(labels, node).groupBy(via).agg(F.min("component").alias("via_component"))
+        spread = edges.join(via_labels, via).groupBy(node).agg(F.min("via_component").alias("component"))
+        parents = spread.select(F.col(node).alias("component"), F.col("component").alias("parent_component"))
         updated = (
-            edges.join(via_labels, via)
-            .groupBy(node)
-            .agg(F.min("via_component").alias("component"))
+            spread.join(parents, "component", "left")
+            .select(node, F.least("component", F.coalesce("parent_component", "component")).alias("component"))
             .checkpoint()
         )
         changed = (

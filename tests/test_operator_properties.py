@@ -119,3 +119,11 @@ def test_connected_components_equal_union_find(spark, edges):
         members.setdefault(find(u), []).append(u)
     want = {u: min(group) for group in members.values() for u in group}
     assert got == want
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # Account i and i + 1 share address i: one cluster whose diameter is 64.
+    edges = [(i, f"a{i}") for i in range(64)] + [(i + 1, f"a{i}") for i in range(64)]
+    df = spark.createDataFrame(edges, "user_id long, ip string")
+    got = connected_components(df, "user_id", "ip", max_rounds=12).collect()
+    assert len(got) == 65 and {r["component"] for r in got} == {0}
