@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.functions.timeutil import UTC, cutoff, to_instant
 from logwarden.plans import api_abuse, approx, audit, behaviour, credential, integrity, metrics, packs, takeover, triage
 from logwarden.schemas import SECURITY_TABLES
+from logwarden.session import configure
 from logwarden.sources import store
 from logwarden.sources.outputs import output_location, store_location
 from logwarden.sources.tables import load_tables
@@ -66,6 +67,12 @@ JOB_PARAMETERS: dict[str, dict] = {
 }
 
 
+def _load(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:
+    """Apply the session settings every job assumes (UTC above all), then read tables."""
+    configure(spark)
+    return load_tables(spark, tables_dir) if names is None else load_tables(spark, tables_dir, names)
+
+
 def evaluation_time(spark: SparkSession) -> datetime:
     """The instant detectors evaluate at for this session."""
     value = spark.conf.get(AS_OF_CONF, None)
@@ -77,7 +84,7 @@ def job_parameters(name: str) -> dict:
 
 
 def _run(spark: SparkSession, tables_dir: str, detector, name: str, *tables: str) -> DataFrame:
-    loaded = load_tables(spark, tables_dir, tables)
+    loaded = _load(spark, tables_dir, tables)
     kwargs = job_parameters(name)
     if name != "slow_requests" and name != "audit_id_gaps":
         kwargs["as_of"] = evaluation_time(spark)
@@ -219,7 +226,7 @@ def denial_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    loaded = load_tables(spark, tables_dir, ("transactions", "audit_log"))
+    loaded = _load(spark, tables_dir, ("transactions", "audit_log"))
     return audit.audit_coverage_daily(loaded["transactions"], loaded["audit_log"])
 
 
@@ -329,6 +336,8 @@ def job_sql(name: str, as_of: datetime | None = None) -> str | None:
     if name in SUMMARY_SQL:
         detectors, builder = SUMMARY_SQL[name]
         return builder({d: job_sql(d, as_of) for d in detectors})
+    if name in PACK_SQL:
+        return packs.findings_sql({d: job_sql(d, as_of) for d in PACK_SQL[name]})
     if name not in REFERENCE_SQL:
         return None
     template, defaults = REFERENCE_SQL[name]
@@ -346,16 +355,16 @@ def _stamp(as_of: datetime) -> str:
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return integrity.constraint_violations(load_tables(spark, tables_dir, tuple(SECURITY_TABLES)))
+    return integrity.constraint_violations(_load(spark, tables_dir, tuple(SECURITY_TABLES)))
 
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = load_tables(spark, tables_dir, tuple(SECURITY_TABLES))
+    tables = _load(spark, tables_dir, tuple(SECURITY_TABLES))
     return integrity.quarantine(spark, tables, output_location(spark, "quarantine"))
 
 
 def audit_details_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return integrity.audit_details(load_tables(spark, tables_dir, ("audit_log",))["audit_log"])
+    return integrity.audit_details(_load(spark, tables_dir, ("audit_log",))["audit_log"])
 
 
 def _review_overrides(names) -> dict:
@@ -363,7 +372,7 @@ def _review_overrides(names) -> dict:
 
 
 def ip_threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir, ("auth_events", "api_requests"))
+    t = _load(spark, tables_dir, ("auth_events", "api_requests"))
     return triage.ip_threat_summary(
         t["auth_events"],
         t["api_requests"],
@@ -373,7 +382,7 @@ def ip_threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir, ("auth_events", "api_requests", "users"))
+    t = _load(spark, tables_dir, ("auth_events", "api_requests", "users"))
     return triage.user_risk_summary(
         t["auth_events"],
         t["api_requests"],
@@ -384,57 +393,57 @@ def user_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_security_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir, ("auth_events", "api_requests", "audit_log"))
+    t = _load(spark, tables_dir, ("auth_events", "api_requests", "audit_log"))
     return metrics.daily_security_metrics(t["auth_events"], t["api_requests"], t["audit_log"])
 
 
 def login_failure_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.login_failure_histogram(load_tables(spark, tables_dir, ("auth_events",))["auth_events"])
+    return metrics.login_failure_histogram(_load(spark, tables_dir, ("auth_events",))["auth_events"])
 
 
 def request_rate_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.request_rate_histogram(load_tables(spark, tables_dir, ("api_requests",))["api_requests"])
+    return metrics.request_rate_histogram(_load(spark, tables_dir, ("api_requests",))["api_requests"])
 
 
 def daily_top_talkers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.daily_top_talkers(load_tables(spark, tables_dir, ("api_requests",))["api_requests"])
+    return metrics.daily_top_talkers(_load(spark, tables_dir, ("api_requests",))["api_requests"])
 
 
 def approx_distinct_ips_per_user_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_ips_per_user_daily(load_tables(spark, tables_dir, ("auth_events",))["auth_events"])
+    return approx.approx_distinct_ips_per_user_daily(_load(spark, tables_dir, ("auth_events",))["auth_events"])
 
 
 def approx_distinct_targets_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_targets_per_ip(load_tables(spark, tables_dir, ("auth_events",))["auth_events"])
+    return approx.approx_distinct_targets_per_ip(_load(spark, tables_dir, ("auth_events",))["auth_events"])
 
 
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_latency_percentiles(load_tables(spark, tables_dir, ("api_requests",))["api_requests"])
+    return approx.approx_latency_percentiles(_load(spark, tables_dir, ("api_requests",))["api_requests"])
 
 
 def approx_heavy_hitter_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_heavy_hitter_ips(load_tables(spark, tables_dir, ("api_requests",))["api_requests"])
+    return approx.approx_heavy_hitter_ips(_load(spark, tables_dir, ("api_requests",))["api_requests"])
 
 
 def login_hour_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    auth = load_tables(spark, tables_dir, ("auth_events",))["auth_events"]
+    auth = _load(spark, tables_dir, ("auth_events",))["auth_events"]
     return behaviour.login_hour_outliers(auth, as_of=evaluation_time(spark), **job_parameters("login_hour_outliers"))
 
 
 def linked_accounts_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.linked_accounts_by_ip(load_tables(spark, tables_dir, ("auth_events",))["auth_events"])
+    return behaviour.linked_accounts_by_ip(_load(spark, tables_dir, ("auth_events",))["auth_events"])
 
 
 def run_check_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = evaluation_time(spark)
-    tables = load_tables(spark, tables_dir)
+    tables = _load(spark, tables_dir)
     out = output_location(spark, "check_pack", _stamp(as_of))
     return packs.run_check_pack(spark, tables, as_of, out, _review_overrides(packs.CHECK_PACK))
 
 
 def run_anomaly_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = evaluation_time(spark)
-    tables = load_tables(spark, tables_dir)
+    tables = _load(spark, tables_dir)
     out = output_location(spark, "anomaly_pack", _stamp(as_of))
     return packs.run_anomaly_pack(spark, tables, as_of, out, _review_overrides(packs.ANOMALY_PACK))
 
@@ -445,7 +454,7 @@ def backfill_daily_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     last = (as_of - timedelta(days=1)).date()
     first = (as_of - REVIEW_PERIOD).date()
     out = output_location(spark, "daily_findings", f"{first.isoformat()}_{last.isoformat()}")
-    return packs.backfill_daily_findings(spark, load_tables(spark, tables_dir), first, last, out)
+    return packs.backfill_daily_findings(spark, _load(spark, tables_dir), first, last, out)
 
 
 REFERENCE_SQL.update(
@@ -475,6 +484,11 @@ REFERENCE_SQL.update(
 )
 
 
+PACK_SQL = {
+    "run_check_pack": tuple(packs.CHECK_PACK),
+    "run_anomaly_pack": tuple(packs.ANOMALY_PACK),
+}
+
 SUMMARY_SQL = {
     "ip_threat_summary": (triage.IP_DETECTORS, triage.ip_threat_summary_sql),
     "user_risk_summary": (triage.USER_DETECTORS, triage.user_risk_summary_sql),
@@ -493,12 +507,12 @@ def store_for(spark: SparkSession, tables_dir: str) -> str:
 
 
 def initialize_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = load_tables(spark, tables_dir, tuple(SECURITY_TABLES))
+    tables = _load(spark, tables_dir, tuple(SECURITY_TABLES))
     return store.initialize_store(spark, tables, store_for(spark, tables_dir))
 
 
 def reset_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = load_tables(spark, tables_dir, tuple(SECURITY_TABLES))
+    tables = _load(spark, tables_dir, tuple(SECURITY_TABLES))
     return store.reset_store(spark, tables, store_for(spark, tables_dir))
 
 
@@ -517,7 +531,7 @@ def login_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the takeover-risk model on history and score the review window's logins."""
     from logwarden.models.login_risk import login_risk
 
-    t = load_tables(spark, tables_dir, ("auth_events", "api_requests", "users"))
+    t = _load(spark, tables_dir, ("auth_events", "api_requests", "users"))
     return login_risk(
         t["auth_events"], t["api_requests"], t["users"], as_of=evaluation_time(spark), lookback=REVIEW_PERIOD
     )

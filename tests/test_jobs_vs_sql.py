@@ -13,7 +13,7 @@ import pytest
 from logwarden import jobs
 from tests.conftest import assert_same_rows, data_root, duck_for
 
-NAMES = sorted([*jobs.REFERENCE_SQL, *jobs.SUMMARY_SQL])
+NAMES = sorted([*jobs.REFERENCE_SQL, *jobs.SUMMARY_SQL, *jobs.PACK_SQL])
 
 
 @pytest.mark.parametrize("name", NAMES)
