@@ -63,14 +63,22 @@ def approx_heavy_hitter_ips(api: DataFrame, min_share: float = 0.01) -> DataFram
     """Addresses sending at least ``min_share`` of all requests, with their counts.
 
     Per-address counts are combined map-side, so the shuffle carries one partial
-    count per address and task.  The total is a scalar computed first.
+    count per address and task.  The total is a one-row aggregate joined to every
+    address; broadcasting it costs one row whatever the data size.
     """
-    total = api.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    if not total:
-        return api.sparkSession.createDataFrame([], "ip_address string, est_requests double, share double")
-    per_ip = api.where(F.col("ip_address").isNotNull()).groupBy("ip_address").agg(F.count(F.lit(1)).alias("n"))
-    return per_ip.where(F.col("n") >= F.lit(min_share * total)).select(
-        "ip_address",
-        F.col("n").cast("double").alias("est_requests"),
-        (F.col("n") / F.lit(float(total))).alias("share"),
+    total = api.agg(F.count(F.lit(1)).alias("total")).withColumn("one", F.lit(1))
+    per_ip = (
+        api.where(F.col("ip_address").isNotNull())
+        .groupBy("ip_address")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("one", F.lit(1))
+    )
+    return (
+        per_ip.join(F.broadcast(total), "one")
+        .where(F.col("n") >= F.lit(min_share) * F.col("total"))
+        .select(
+            "ip_address",
+            F.col("n").cast("double").alias("est_requests"),
+            (F.col("n") / F.col("total")).alias("share"),
+        )
     )
