@@ -36,7 +36,7 @@ def main(argv=None) -> None:
     parser.add_argument("query", choices=sorted(registry))
     parser.add_argument("--tables", required=True, help="directory holding <table>.parquet")
     parser.add_argument("--as-of", help="evaluation instant, ISO-8601 (default: the job's)")
-    parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--output", help="write the result here as Parquet (a new folder) instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
 
@@ -45,7 +45,7 @@ def main(argv=None) -> None:
         spark.conf.set(jobs.AS_OF_CONF, args.as_of)
     result = registry[args.query](spark, args.tables)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

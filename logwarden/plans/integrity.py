@@ -10,6 +10,7 @@ references are checked on distinct values before meeting ``users``.
 from __future__ import annotations
 
 import os
+import uuid
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -162,23 +163,25 @@ def quarantine_reasons(split: Mapping[str, tuple[DataFrame, DataFrame]]) -> Data
 
 
 def quarantine(spark, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Store valid rows under ``out_dir/<table>/verdict=valid`` and set-aside rows,
-    with their reasons, under ``out_dir/<table>/verdict=rejected``.
+    """Store valid rows under ``out_dir/run=<id>/<table>/verdict=valid`` and
+    set-aside rows, with their reasons, under ``.../verdict=rejected``.
 
-    Each table is checked once and written once, split by verdict.  Returns one
-    row per set-aside row and failed check, read back from what was written.
-    Each table is replaced as a whole, so re-running converges.
+    Each table is checked once and written once, split by verdict.  Each run
+    writes a folder of its own, so a re-run never touches an earlier run's
+    files.  Returns one row per set-aside row and failed check, read back from
+    what was written.
     """
+    run_dir = os.path.join(out_dir, f"run={uuid.uuid4().hex}")
     users = tables["users"].distinct()
     written = {}
     for table in ("users", "auth_events", "api_requests", "audit_log"):
         df = tables[table]
         checked = _failed_checks(df.distinct(), table, users)
         verdict = F.when(F.size("_failed") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
-        path = os.path.join(out_dir, table)
+        path = os.path.join(run_dir, table)
         (
             checked.select(*df.columns, F.col("_failed").alias("reasons"), verdict.alias("verdict"))
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .partitionBy("verdict")
             .parquet(path)
         )

@@ -9,6 +9,7 @@ folder, so a re-run after a failure converges to one clean run.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Mapping
 from datetime import date, datetime, time, timedelta
 from functools import reduce
@@ -85,18 +86,21 @@ def run_pack(
     out_dir: str,
     overrides: Mapping[str, dict] | None = None,
 ) -> DataFrame:
-    """Write every detector's rows under ``out_dir/<detector>`` and a ``summary``.
+    """Write every detector's rows under ``out_dir/run=<id>/<detector>`` and a ``summary``.
 
-    Returns the summary: one row per detector run with its number of findings.
+    Each run writes a folder of its own, so a re-run never touches an earlier
+    run's files.  Returns the summary: one row per detector with its number of
+    findings.
     """
+    run_dir = os.path.join(out_dir, f"run={uuid.uuid4().hex}")
     counts = []
     for name, df in pack_results(pack, tables, as_of, overrides).items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        path = os.path.join(run_dir, name)
+        df.write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     summary = spark.createDataFrame(counts, "detector string, findings bigint")
-    summary_path = os.path.join(out_dir, "summary")
-    summary.coalesce(1).write.mode("overwrite").parquet(summary_path)
+    summary_path = os.path.join(run_dir, "summary")
+    summary.coalesce(1).write.mode("errorifexists").parquet(summary_path)
     return spark.read.parquet(summary_path)
 
 
@@ -175,8 +179,7 @@ def backfill_daily_findings(
         (
             backfill_counts(tables, run_first, run_last, overrides)
             .repartition("day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("day")
             .parquet(out_dir)
         )
