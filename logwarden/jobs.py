@@ -9,17 +9,21 @@ detector defaults.  ``job_parameters`` shows exactly what each job passes.
 
 from __future__ import annotations
 
+import inspect
+import os
 from datetime import datetime, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.timeutil import UTC, cutoff, to_instant
+from logwarden.models.login_risk import login_risk
 from logwarden.plans import api_abuse, approx, audit, behaviour, credential, integrity, metrics, packs, takeover, triage
 from logwarden.schemas import SECURITY_TABLES
 from logwarden.session import configure
 from logwarden.sources import store
 from logwarden.sources.outputs import output_location, store_location
-from logwarden.sources.tables import load_tables
+from logwarden.sources.tables import load_tables, read_raw, table_path
 
 AS_OF_CONF = "logwarden.as_of"
 
@@ -84,9 +88,10 @@ def job_parameters(name: str) -> dict:
 
 
 def _run(spark: SparkSession, tables_dir: str, detector, name: str, *tables: str) -> DataFrame:
+    """Read ``tables`` and run ``detector`` with the job's parameters (and instant, if it takes one)."""
     loaded = _load(spark, tables_dir, tables)
     kwargs = job_parameters(name)
-    if name != "slow_requests" and name != "audit_id_gaps":
+    if "as_of" in inspect.signature(detector).parameters:
         kwargs["as_of"] = evaluation_time(spark)
     return detector(*(loaded[t] for t in tables), **kwargs)
 
@@ -244,62 +249,64 @@ def critical_actions_after_new_ip(spark: SparkSession, tables_dir: str) -> DataF
 # ---------------------------------------------------------------------------
 # Reference SQL of each job, with the job's own parameters filled in.
 
+# Reference SQL of each job: (statement, function whose defaults fill it).
 REFERENCE_SQL = {
-    "brute_force_logins": (credential.BRUTE_FORCE_LOGINS_SQL, {"lookback": timedelta(minutes=15), "min_failures": 5}),
-    "credential_stuffing": (credential.CREDENTIAL_STUFFING_SQL, {"lookback": timedelta(minutes=30), "min_users": 10}),
-    "failed_logins_by_ip": (credential.FAILED_LOGINS_BY_IP_SQL, {"lookback": timedelta(minutes=15), "min_failures": 10}),
-    "failed_logins_by_user": (credential.FAILED_LOGINS_BY_USER_SQL, {"lookback": timedelta(hours=24), "min_failures": 8}),
-    "password_spraying": (
-        credential.PASSWORD_SPRAYING_SQL,
-        {"lookback": timedelta(minutes=30), "min_users": 5, "min_failures": 15},
-    ),
-    "multi_ip_logins": (takeover.MULTI_IP_LOGINS_SQL, {"lookback": timedelta(hours=1), "min_ips": 3}),
-    "ip_churn": (takeover.IP_CHURN_SQL, {"lookback": timedelta(hours=24), "min_ips": 4}),
-    "new_user_agents": (takeover.NEW_USER_AGENTS_SQL, {"lookback": timedelta(hours=24)}),
-    "new_login_ips": (takeover.NEW_LOGIN_IPS_SQL, {"lookback": timedelta(hours=24)}),
-    "new_endpoints": (takeover.NEW_ENDPOINTS_SQL, {"lookback": timedelta(hours=24)}),
-    "logins_with_denials": (takeover.LOGINS_WITH_DENIALS_SQL, {"lookback": timedelta(hours=2), "min_errors": 20}),
-    "inactive_user_activity": (
-        takeover.INACTIVE_USER_ACTIVITY_SQL,
-        {"lookback": timedelta(days=7), "active_status": "ACTIVE"},
-    ),
-    "inactive_user_logins": (
-        takeover.INACTIVE_USER_LOGINS_SQL,
-        {"lookback": timedelta(days=7), "active_status": "ACTIVE"},
-    ),
-    "takeover_after_guessing": (
-        takeover.TAKEOVER_AFTER_GUESSING_SQL,
-        {"lookback": timedelta(hours=24), "window": timedelta(hours=1), "min_failures": 5},
-    ),
-    "new_device_and_ip_logins": (takeover.NEW_DEVICE_AND_IP_LOGINS_SQL, {"lookback": timedelta(hours=24)}),
-    "sensitive_endpoint_access": (api_abuse.SENSITIVE_ENDPOINT_ACCESS_SQL, {"lookback": timedelta(hours=24)}),
-    "hourly_denials": (api_abuse.HOURLY_DENIALS_SQL, {"lookback": timedelta(hours=48)}),
-    "request_floods": (api_abuse.REQUEST_FLOODS_SQL, {"lookback": timedelta(minutes=10), "min_requests": 1000}),
-    "request_rate_by_ip": (api_abuse.REQUEST_RATE_BY_IP_SQL, {"lookback": timedelta(minutes=5), "min_requests": 300}),
-    "request_rate_by_user": (
-        api_abuse.REQUEST_RATE_BY_USER_SQL,
-        {"lookback": timedelta(minutes=5), "min_requests": 200},
-    ),
-    "hot_endpoints": (api_abuse.HOT_ENDPOINTS_SQL, {"lookback": timedelta(minutes=15), "limit": 20}),
-    "denials_by_ip": (api_abuse.DENIALS_BY_IP_SQL, {"lookback": timedelta(minutes=30), "min_errors": 30}),
-    "server_errors_by_endpoint": (
-        api_abuse.SERVER_ERRORS_BY_ENDPOINT_SQL,
-        {"lookback": timedelta(minutes=60), "min_errors": 10},
-    ),
-    "slow_requests": (api_abuse.SLOW_REQUESTS_SQL, {"min_latency_ms": 2000, "limit": 50}),
-    "latency_outliers": (
-        api_abuse.LATENCY_OUTLIERS_SQL,
-        {"baseline": timedelta(hours=24), "lookback": timedelta(minutes=30), "sigmas": 3},
-    ),
-    "privileged_actions": (audit.PRIVILEGED_ACTIONS_SQL, {"lookback": timedelta(days=30)}),
-    "critical_actions": (audit.CRITICAL_ACTIONS_SQL, {"lookback": timedelta(hours=24)}),
-    "audit_bursts": (audit.AUDIT_BURSTS_SQL, {"lookback": timedelta(minutes=15), "min_actions": 10}),
-    "unaudited_transactions": (audit.UNAUDITED_TRANSACTIONS_SQL, {"lookback": timedelta(days=7)}),
-    "audit_id_gaps": (audit.AUDIT_ID_GAPS_SQL, {}),
-    "audit_coverage_daily": (audit.AUDIT_COVERAGE_DAILY_SQL, {}),
-    "critical_actions_after_new_ip": (audit.CRITICAL_ACTIONS_AFTER_NEW_IP_SQL, {"lookback": timedelta(hours=24)}),
+    "brute_force_logins": (credential.BRUTE_FORCE_LOGINS_SQL, credential.brute_force_logins),
+    "credential_stuffing": (credential.CREDENTIAL_STUFFING_SQL, credential.credential_stuffing),
+    "failed_logins_by_ip": (credential.FAILED_LOGINS_BY_IP_SQL, credential.failed_logins_by_ip),
+    "failed_logins_by_user": (credential.FAILED_LOGINS_BY_USER_SQL, credential.failed_logins_by_user),
+    "password_spraying": (credential.PASSWORD_SPRAYING_SQL, credential.password_spraying),
+    "password_reset_bursts": (credential.PASSWORD_RESET_BURSTS_SQL, credential.password_reset_bursts),
+    "multi_ip_logins": (takeover.MULTI_IP_LOGINS_SQL, takeover.multi_ip_logins),
+    "ip_churn": (takeover.IP_CHURN_SQL, takeover.ip_churn),
+    "new_user_agents": (takeover.NEW_USER_AGENTS_SQL, takeover.new_user_agents),
+    "new_login_ips": (takeover.NEW_LOGIN_IPS_SQL, takeover.new_login_ips),
+    "new_endpoints": (takeover.NEW_ENDPOINTS_SQL, takeover.new_endpoints),
+    "logins_with_denials": (takeover.LOGINS_WITH_DENIALS_SQL, takeover.logins_with_denials),
+    "inactive_user_activity": (takeover.INACTIVE_USER_ACTIVITY_SQL, takeover.inactive_user_activity),
+    "inactive_user_logins": (takeover.INACTIVE_USER_LOGINS_SQL, takeover.inactive_user_logins),
+    "takeover_after_guessing": (takeover.TAKEOVER_AFTER_GUESSING_SQL, takeover.takeover_after_guessing),
+    "new_device_and_ip_logins": (takeover.NEW_DEVICE_AND_IP_LOGINS_SQL, takeover.new_device_and_ip_logins),
+    "sensitive_endpoint_access": (api_abuse.SENSITIVE_ENDPOINT_ACCESS_SQL, api_abuse.sensitive_endpoint_access),
+    "hourly_denials": (api_abuse.HOURLY_DENIALS_SQL, api_abuse.hourly_denials),
+    "request_floods": (api_abuse.REQUEST_FLOODS_SQL, api_abuse.request_floods),
+    "request_rate_by_ip": (api_abuse.REQUEST_RATE_BY_IP_SQL, api_abuse.request_rate_by_ip),
+    "request_rate_by_user": (api_abuse.REQUEST_RATE_BY_USER_SQL, api_abuse.request_rate_by_user),
+    "hot_endpoints": (api_abuse.HOT_ENDPOINTS_SQL, api_abuse.hot_endpoints),
+    "denials_by_ip": (api_abuse.DENIALS_BY_IP_SQL, api_abuse.denials_by_ip),
+    "server_errors_by_endpoint": (api_abuse.SERVER_ERRORS_BY_ENDPOINT_SQL, api_abuse.server_errors_by_endpoint),
+    "slow_requests": (api_abuse.SLOW_REQUESTS_SQL, api_abuse.slow_requests),
+    "latency_outliers": (api_abuse.LATENCY_OUTLIERS_SQL, api_abuse.latency_outliers),
+    "denial_spikes": (api_abuse.DENIAL_SPIKES_SQL, api_abuse.denial_spikes),
+    "privileged_actions": (audit.PRIVILEGED_ACTIONS_SQL, audit.privileged_actions),
+    "critical_actions": (audit.CRITICAL_ACTIONS_SQL, audit.critical_actions),
+    "audit_bursts": (audit.AUDIT_BURSTS_SQL, audit.audit_bursts),
+    "unaudited_transactions": (audit.UNAUDITED_TRANSACTIONS_SQL, audit.unaudited_transactions),
+    "audit_id_gaps": (audit.AUDIT_ID_GAPS_SQL, audit.audit_id_gaps),
+    "audit_coverage_daily": (audit.AUDIT_COVERAGE_DAILY_SQL, audit.audit_coverage_daily),
+    "critical_actions_after_new_ip": (audit.CRITICAL_ACTIONS_AFTER_NEW_IP_SQL, audit.critical_actions_after_new_ip),
+    "login_hour_outliers": (behaviour.LOGIN_HOUR_OUTLIERS_SQL, behaviour.login_hour_outliers),
+    "linked_accounts_by_ip": (behaviour.LINKED_ACCOUNTS_BY_IP_SQL, behaviour.linked_accounts_by_ip),
+    "daily_security_metrics": (metrics.DAILY_SECURITY_METRICS_SQL, metrics.daily_security_metrics),
+    "login_failure_histogram": (metrics.LOGIN_FAILURE_HISTOGRAM_SQL, metrics.login_failure_histogram),
+    "request_rate_histogram": (metrics.REQUEST_RATE_HISTOGRAM_SQL, metrics.request_rate_histogram),
+    "daily_top_talkers": (metrics.DAILY_TOP_TALKERS_SQL, metrics.daily_top_talkers),
+    "constraint_violations": (integrity.CONSTRAINT_VIOLATIONS_SQL, None),
+    "quarantine_invalid_rows": (integrity.QUARANTINE_REASONS_SQL, None),
+    "load_security_tables": (integrity.LOAD_OUTCOME_SQL, None),
+    "reset_store": (store.STORED_ROW_COUNTS_SQL, None),
 }
 
+def signature_defaults(fn) -> dict:
+    """Default values of ``fn``'s parameters that have one (none for ``None``)."""
+    if fn is None:
+        return {}
+    return {
+        k: p.default
+        for k, p in inspect.signature(fn).parameters.items()
+        if p.default is not inspect.Parameter.empty
+    }
+
 
 def _sql_instant(value: datetime) -> str:
     return "TIMESTAMPTZ '" + value.astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S.%f") + "+00'"
@@ -324,8 +331,6 @@ def sql_fields(params: dict, as_of: datetime) -> dict:
     if "baseline" in params:
         fields["baseline_cutoff"] = _sql_instant(cutoff(as_of, params["baseline"]))
     if "sigmas" in params:
-        from fractions import Fraction
-
         ratio = Fraction(params["sigmas"]).limit_denominator(1_000_000) ** 2
         fields["sigma_num"], fields["sigma_den"] = ratio.numerator, ratio.denominator
     return fields
@@ -340,8 +345,8 @@ def job_sql(name: str, as_of: datetime | None = None) -> str | None:
         return packs.findings_sql({d: job_sql(d, as_of) for d in PACK_SQL[name]})
     if name not in REFERENCE_SQL:
         return None
-    template, defaults = REFERENCE_SQL[name]
-    params = {**defaults, **job_parameters(name)}
+    template, detector = REFERENCE_SQL[name]
+    params = {**signature_defaults(detector), **job_parameters(name)}
     return template.format(**sql_fields(params, to_instant(as_of or DEFAULT_AS_OF)))
 
 
@@ -457,31 +462,6 @@ def backfill_daily_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packs.backfill_daily_findings(spark, _load(spark, tables_dir), first, last, out)
 
 
-REFERENCE_SQL.update(
-    {
-        "constraint_violations": (integrity.CONSTRAINT_VIOLATIONS_SQL, {}),
-        "daily_security_metrics": (metrics.DAILY_SECURITY_METRICS_SQL, {}),
-        "login_failure_histogram": (metrics.LOGIN_FAILURE_HISTOGRAM_SQL, {}),
-        "request_rate_histogram": (metrics.REQUEST_RATE_HISTOGRAM_SQL, {}),
-        "daily_top_talkers": (metrics.DAILY_TOP_TALKERS_SQL, {"k": 10}),
-        "login_hour_outliers": (
-            behaviour.LOGIN_HOUR_OUTLIERS_SQL,
-            {"lookback": timedelta(hours=24), "history": timedelta(days=30), "min_history": 20, "max_share": 0.02},
-        ),
-        "linked_accounts_by_ip": (behaviour.LINKED_ACCOUNTS_BY_IP_SQL, {"max_users": 50}),
-        "quarantine_invalid_rows": (integrity.QUARANTINE_REASONS_SQL, {}),
-        "load_security_tables": (integrity.LOAD_OUTCOME_SQL, {}),
-        "reset_store": (store.STORED_ROW_COUNTS_SQL, {}),
-        "password_reset_bursts": (
-            credential.PASSWORD_RESET_BURSTS_SQL,
-            {"lookback": timedelta(hours=1), "min_resets": 3},
-        ),
-        "denial_spikes": (
-            api_abuse.DENIAL_SPIKES_SQL,
-            {"lookback": timedelta(hours=48), "trailing_hours": 24, "sigmas": 3, "min_denials": 10},
-        ),
-    }
-)
 
 
 PACK_SQL = {
@@ -501,8 +481,6 @@ SUMMARY_SQL = {
 
 def store_for(spark: SparkSession, tables_dir: str) -> str:
     """The store that holds the tables loaded from ``tables_dir``."""
-    import os
-
     return os.path.join(store_location(spark), os.path.basename(os.path.normpath(tables_dir)))
 
 
@@ -518,9 +496,6 @@ def reset_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_security_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw tables and replace the loaded store with them if they are clean."""
-    import os
-
-    from logwarden.sources.tables import read_raw, table_path
 
     raw = {t: read_raw(spark, table_path(tables_dir, t)) for t in SECURITY_TABLES}
     location = os.path.join(store_location(spark), "loaded", os.path.basename(os.path.normpath(tables_dir)))
@@ -529,8 +504,6 @@ def load_security_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def login_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the takeover-risk model on history and score the review window's logins."""
-    from logwarden.models.login_risk import login_risk
-
     t = _load(spark, tables_dir, ("auth_events", "api_requests", "users"))
     return login_risk(
         t["auth_events"], t["api_requests"], t["users"], as_of=evaluation_time(spark), lookback=REVIEW_PERIOD
