@@ -10,6 +10,10 @@ Windows are emitted in update mode, so a window that crosses its threshold is
 reported at once and again whenever its count grows; the sink keeps the latest
 report of each window, which after the last batch is the final count.  Progress
 lives in the query checkpoint, so a restart resumes where it stopped.
+
+Each ``*_alerts`` builder turns a stream of raw log rows into an alert stream;
+``start_alert_sink`` runs it continuously (or once over what is available), and
+the ``stream_*`` functions do a catch-up run over a folder of files.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from logwarden.functions.predicates import count_where, is_failed_login, is_server_error
@@ -66,58 +71,60 @@ def windowed_counts(
     )
 
 
-def run_to_sink(alerts: DataFrame, out_dir: str, keys: Sequence[str], mode: str = "update") -> DataFrame:
-    """Run the stream over all available input, then read the final alert table."""
-    spark = alerts.sparkSession
-    query = (
+def start_alert_sink(
+    alerts: DataFrame, out_dir: str, processing_time: str | None = None, mode: str = "update"
+) -> StreamingQuery:
+    """Start writing an alert stream to the idempotent sink under ``out_dir``.
+
+    With ``processing_time`` (for example ``"1 minute"``) the query keeps running
+    and reports every interval; without it, it processes what is available and
+    stops.  Progress and state live in ``out_dir/_checkpoint``.
+    """
+    writer = (
         alerts.writeStream.outputMode(mode)
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, out_dir))
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def final_alerts(spark: SparkSession, out_dir: str, keys: Sequence[str], schema) -> DataFrame:
+    """The latest report of every window and key written to the sink so far."""
     rows = read_batches(spark, out_dir)
     if rows is None:
-        empty = spark.createDataFrame([], alerts.schema)
-        return empty
-    return latest_per_key(rows, ["window_start", *keys]) if "window_start" in rows.columns else rows.drop("batch_id")
+        return spark.createDataFrame([], schema)
+    return latest_per_key(rows, ["window_start", *keys])
 
 
-def stream_failed_logins_by_ip(
-    spark: SparkSession, source_dir: str, out_dir: str, *, min_failures: int = 10, width: timedelta = timedelta(minutes=15)
-) -> DataFrame:
+def run_to_sink(alerts: DataFrame, out_dir: str, keys: Sequence[str]) -> DataFrame:
+    """Process all available input, then read the final alert table."""
+    start_alert_sink(alerts, out_dir).awaitTermination()
+    return final_alerts(alerts.sparkSession, out_dir, keys, alerts.schema)
+
+
+def failed_logins_by_ip_alerts(logins: DataFrame, *, min_failures: int = 10, width: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Failed logins per address and 15-minute window, at or above ``min_failures``."""
-    rows = deduplicated(log_stream(spark, source_dir, "auth_events"), "auth_events").where(is_failed_login())
-    alerts = windowed_counts(
+    rows = deduplicated(logins, "auth_events").where(is_failed_login())
+    return windowed_counts(
         rows, width, ["ip_address"], [F.count(F.lit(1)).alias("failed_logins")], F.col("failed_logins") >= min_failures
     )
-    return run_to_sink(alerts, out_dir, ["ip_address"])
 
 
-def stream_brute_force_logins(
-    spark: SparkSession, source_dir: str, out_dir: str, *, min_failures: int = 5, width: timedelta = timedelta(minutes=15)
-) -> DataFrame:
+def brute_force_alerts(logins: DataFrame, *, min_failures: int = 5, width: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Failed logins per account, address and 15-minute window, at or above ``min_failures``."""
-    rows = deduplicated(log_stream(spark, source_dir, "auth_events"), "auth_events").where(is_failed_login())
-    alerts = windowed_counts(
+    rows = deduplicated(logins, "auth_events").where(is_failed_login())
+    return windowed_counts(
         rows,
         width,
         ["user_id", "ip_address"],
         [F.count(F.lit(1)).alias("failed_attempts")],
         F.col("failed_attempts") >= min_failures,
     )
-    return run_to_sink(alerts, out_dir, ["user_id", "ip_address"])
 
 
-def stream_password_spraying(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    *,
-    min_users: int = 5,
-    min_failures: int = 15,
-    width: timedelta = timedelta(minutes=30),
+def password_spraying_alerts(
+    logins: DataFrame, *, min_users: int = 5, min_failures: int = 15, width: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Addresses whose failed logins in a 30-minute window are numerous and hit many accounts.
 
@@ -125,34 +132,26 @@ def stream_password_spraying(
     gathered as a set.  A set holds one entry per distinct account of one
     address in one window, which the window's length bounds.
     """
-    rows = deduplicated(log_stream(spark, source_dir, "auth_events"), "auth_events").where(is_failed_login())
-    alerts = windowed_counts(
+    rows = deduplicated(logins, "auth_events").where(is_failed_login())
+    return windowed_counts(
         rows,
         width,
         ["ip_address"],
         [F.count(F.lit(1)).alias("failed_logins"), F.size(F.collect_set("user_id")).cast("bigint").alias("distinct_users")],
         (F.col("distinct_users") >= min_users) & (F.col("failed_logins") >= min_failures),
     )
-    return run_to_sink(alerts, out_dir, ["ip_address"])
 
 
-def stream_request_rate_by_ip(
-    spark: SparkSession, source_dir: str, out_dir: str, *, min_requests: int = 300, width: timedelta = timedelta(minutes=5)
-) -> DataFrame:
+def request_rate_alerts(requests: DataFrame, *, min_requests: int = 300, width: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Requests per address and 5-minute window, at or above ``min_requests``."""
-    rows = deduplicated(log_stream(spark, source_dir, "api_requests"), "api_requests")
-    alerts = windowed_counts(
-        rows, width, ["ip_address"], [F.count(F.lit(1)).alias("requests")], F.col("requests") >= min_requests
-    )
-    return run_to_sink(alerts, out_dir, ["ip_address"])
+    rows = deduplicated(requests, "api_requests")
+    return windowed_counts(rows, width, ["ip_address"], [F.count(F.lit(1)).alias("requests")], F.col("requests") >= min_requests)
 
 
-def stream_hourly_denials(
-    spark: SparkSession, source_dir: str, out_dir: str, *, width: timedelta = timedelta(hours=1)
-) -> DataFrame:
+def hourly_denial_counts(requests: DataFrame, *, width: timedelta = timedelta(hours=1)) -> DataFrame:
     """Requests, 401s and 403s per hour."""
-    rows = deduplicated(log_stream(spark, source_dir, "api_requests"), "api_requests")
-    alerts = windowed_counts(
+    rows = deduplicated(requests, "api_requests")
+    return windowed_counts(
         rows,
         width,
         [],
@@ -163,26 +162,53 @@ def stream_hourly_denials(
         ],
         None,
     )
-    return run_to_sink(alerts, out_dir, [])
 
 
-def stream_server_errors_by_endpoint(
-    spark: SparkSession, source_dir: str, out_dir: str, *, min_errors: int = 10, width: timedelta = timedelta(hours=1)
-) -> DataFrame:
+def server_error_alerts(requests: DataFrame, *, min_errors: int = 10, width: timedelta = timedelta(hours=1)) -> DataFrame:
     """Server errors per path and hour, at or above ``min_errors``."""
-    rows = deduplicated(log_stream(spark, source_dir, "api_requests"), "api_requests").where(is_server_error())
-    alerts = windowed_counts(
-        rows, width, ["path"], [F.count(F.lit(1)).alias("errors_5xx")], F.col("errors_5xx") >= min_errors
-    )
-    return run_to_sink(alerts, out_dir, ["path"])
+    rows = deduplicated(requests, "api_requests").where(is_server_error())
+    return windowed_counts(rows, width, ["path"], [F.count(F.lit(1)).alias("errors_5xx")], F.col("errors_5xx") >= min_errors)
 
 
-def stream_audit_bursts(
-    spark: SparkSession, source_dir: str, out_dir: str, *, min_actions: int = 10, width: timedelta = timedelta(minutes=15)
-) -> DataFrame:
+def audit_burst_alerts(records: DataFrame, *, min_actions: int = 10, width: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Audit rows per actor and 15-minute window, at or above ``min_actions``."""
-    rows = deduplicated(log_stream(spark, source_dir, "audit_log"), "audit_log").where(F.col("actor_id").isNotNull())
-    alerts = windowed_counts(
-        rows, width, ["actor_id"], [F.count(F.lit(1)).alias("actions")], F.col("actions") >= min_actions
-    )
+    rows = deduplicated(records, "audit_log").where(F.col("actor_id").isNotNull())
+    return windowed_counts(rows, width, ["actor_id"], [F.count(F.lit(1)).alias("actions")], F.col("actions") >= min_actions)
+
+
+# Catch-up runs: every available file of one log, then the final alert table.
+
+
+def stream_failed_logins_by_ip(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
+    alerts = failed_logins_by_ip_alerts(log_stream(spark, source_dir, "auth_events"), **params)
+    return run_to_sink(alerts, out_dir, ["ip_address"])
+
+
+def stream_brute_force_logins(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
+    alerts = brute_force_alerts(log_stream(spark, source_dir, "auth_events"), **params)
+    return run_to_sink(alerts, out_dir, ["user_id", "ip_address"])
+
+
+def stream_password_spraying(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
+    alerts = password_spraying_alerts(log_stream(spark, source_dir, "auth_events"), **params)
+    return run_to_sink(alerts, out_dir, ["ip_address"])
+
+
+def stream_request_rate_by_ip(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
+    alerts = request_rate_alerts(log_stream(spark, source_dir, "api_requests"), **params)
+    return run_to_sink(alerts, out_dir, ["ip_address"])
+
+
+def stream_hourly_denials(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
+    alerts = hourly_denial_counts(log_stream(spark, source_dir, "api_requests"), **params)
+    return run_to_sink(alerts, out_dir, [])
+
+
+def stream_server_errors_by_endpoint(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
+    alerts = server_error_alerts(log_stream(spark, source_dir, "api_requests"), **params)
+    return run_to_sink(alerts, out_dir, ["path"])
+
+
+def stream_audit_bursts(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
+    alerts = audit_burst_alerts(log_stream(spark, source_dir, "audit_log"), **params)
     return run_to_sink(alerts, out_dir, ["actor_id"])

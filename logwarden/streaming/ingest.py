@@ -15,6 +15,7 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.schemas import LOG_KEYS
 from logwarden.sources import store
@@ -28,23 +29,41 @@ def _append(location: str, table: str):
     return run
 
 
-def stream_ingest_logs(
+def start_ingest(
     spark: SparkSession,
     sources: Mapping[str, str],
     location: str,
+    processing_time: str | None = None,
     files_per_trigger: int = 1,
-) -> DataFrame:
-    """Ingest every available file of each log, then report distinct ids stored per log."""
+) -> list[StreamingQuery]:
+    """Start one ingest query per log.
+
+    With ``processing_time`` the queries keep running; without it each one
+    processes the files available and stops.  Appends of different logs touch
+    different tables, so the queries may run side by side.
+    """
+    queries = []
     for table, source in sources.items():
         if table not in LOG_KEYS:
             raise ValueError(f"{table!r} is not a log")
-        query = (
+        writer = (
             log_stream(spark, source, table, files_per_trigger)
             .writeStream.option("checkpointLocation", os.path.join(location, "_streams", table))
             .foreachBatch(_append(location, table))
-            .trigger(availableNow=True)
-            .start()
         )
-        query.awaitTermination()
+        writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+        queries.append(writer.start())
+    return queries
+
+
+def stream_ingest_logs(
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    location: str,
+    files_per_trigger: int = 1,
+) -> DataFrame:
+    """Ingest every available file of each log, then report distinct ids stored per log."""
+    for table, source in sources.items():
+        start_ingest(spark, {table: source}, location, None, files_per_trigger)[0].awaitTermination()
     rows = [(t, store.read_stored(spark, location, t).select(LOG_KEYS[t]).distinct().count()) for t in sources]
     return spark.createDataFrame(rows, "table string, stored bigint")
