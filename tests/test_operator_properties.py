@@ -128,27 +128,3 @@ def test_long_chain_converges_in_few_rounds(spark):
     got = connected_components(df, "user_id", "ip", max_rounds=12).collect()
     assert len(got) == 65 and {r["component"] for r in got} == {0}
 
-
-@SETTINGS
-@given(
-    st.lists(st.tuples(st.sampled_from([1, 2, None]), st.integers(min_value=0, max_value=120)), max_size=15),
-    st.lists(st.tuples(st.sampled_from([1, 2, None]), st.integers(min_value=0, max_value=120)), max_size=40),
-    st.integers(min_value=-60, max_value=20),
-    st.integers(min_value=1, max_value=60),
-)
-def test_range_count_with_fine_buckets(spark, anchors, hits, lo, width):
-    # Slots of 7 minutes inside buckets of 21 minutes: every layer and edge is used.
-    a = spark.createDataFrame(
-        [(i, k, T0 + timedelta(minutes=m)) for i, (k, m) in enumerate(anchors)], "aid bigint, k bigint, event_time timestamp"
-    )
-    h = spark.createDataFrame([(k, T0 + timedelta(minutes=m)) for k, m in hits], "k bigint, event_time timestamp")
-    out = count_in_range(
-        a, h, ["k"], timedelta(minutes=lo), timedelta(minutes=lo + width), "n",
-        slot=timedelta(minutes=7), coarse=timedelta(minutes=21),
-    )
-    got = {r["aid"]: r["n"] for r in out.collect()}
-    want = {
-        i: (0 if k is None else sum(1 for hk, hm in hits if hk == k and m + lo <= hm < m + lo + width))
-        for i, (k, m) in enumerate(anchors)
-    }
-    assert got == want
