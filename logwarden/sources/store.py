@@ -272,20 +272,19 @@ def load_security_tables(
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     tables = {t: apply_defaults(raw[t], t, as_of) for t in SECURITY_TABLES}
-    checked = dict(tables)
     extra: dict[str, int] = {t: 0 for t in SECURITY_TABLES}
     if mode == "append":
-        stored = read_store(spark, location)
-        checked["users"] = tables["users"]
+        # Keys and emails must also be new to the store, and references may
+        # point at accounts stored earlier.
+        stored = read_store(spark, location, with_dates=False)
         for table, constraint, column in CONSTRAINTS:
             if constraint in ("primary_key", "unique"):
                 known = stored[table].select(column).where(F.col(column).isNotNull()).distinct()
                 extra[table] += tables[table].join(known, column, "left_semi").count()
         all_users = tables["users"].select("user_id").unionByName(stored["users"].select("user_id"))
-        checked = {**tables, "users": tables["users"]}
-        report = constraint_violations({**checked, "users": _with_known_ids(tables["users"], all_users)})
+        report = constraint_violations({**tables, "users": _with_known_ids(tables["users"], all_users)})
     else:
-        report = constraint_violations(checked)
+        report = constraint_violations(tables)
     per_table = {r["table"]: r["violations"] for r in report.groupBy("table").agg(F.sum("violations").alias("violations")).collect()}
     violations = {t: int(per_table.get(t, 0)) + extra[t] for t in SECURITY_TABLES}
     if any(violations.values()):
