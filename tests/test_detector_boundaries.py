@@ -228,3 +228,31 @@ def test_password_reset_bursts(spark):
     data += [(20 + i, 8, "10.0.1.1", "a", "login", True, at()) for i in range(5)]
     got = credential.password_reset_bursts(b.auth(spark, data), as_of=AS_OF).collect()
     assert [(r["user_id"], r["resets"], r["distinct_ips"], r["successful_resets"]) for r in got] == [(7, 3, 3, 2)]
+
+
+def test_new_device_and_ip_needs_both_new(spark):
+    hist = at(-60 * 48)
+    data = [
+        (1, 1, "10.0.0.1", "laptop", "login", True, hist),
+        (2, 1, "10.0.0.1", "phone", "login", True, at()),  # address seen before
+        (3, 1, "10.0.0.9", "laptop", "login", True, at()),  # agent seen before
+        (4, 1, "10.0.0.9", "tablet", "login", True, at()),  # both new
+        (5, 1, None, None, "login", True, at()),  # NULLs equal nothing: both new
+        (6, None, "10.0.0.7", "x", "login", True, at()),  # no account: left out
+        (7, 1, "10.0.0.8", "tv", "login", False, at()),  # failed: not a login that counts
+    ]
+    got = sorted(r["event_id"] for r in takeover.new_device_and_ip_logins(b.auth(spark, data), as_of=AS_OF).collect())
+    assert got == [4, 5]
+
+
+def test_login_hour_outliers_profile(spark):
+    from logwarden.plans import behaviour
+
+    # Twenty logins at 09:00 over the past days build the profile; a recent
+    # login at 09:00 is usual, one at 03:00 is not.
+    history = [(i, 1, "ip", "a", "login", True, at(-60 * 24 * (i + 2), hours=-3)) for i in range(20)]
+    recent = [(100, 1, "ip", "a", "login", True, at(-60 * 3)), (101, 1, "ip", "a", "login", True, at(-60 * 9))]
+    thin = [(200 + i, 2, "ip", "a", "login", True, at(-60 * 24 * (i + 2))) for i in range(19)]
+    thin += [(300, 2, "ip", "a", "login", True, at(-60 * 5))]
+    got = behaviour.login_hour_outliers(b.auth(spark, history + recent + thin), as_of=AS_OF).collect()
+    assert [(r["event_id"], r["hour"], r["hour_share"]) for r in got] == [(101, 3, 0.0)]
