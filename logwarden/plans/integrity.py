@@ -59,23 +59,33 @@ def _duplicate_rows(df: DataFrame, column: str, null_counts: bool) -> DataFrame:
     return per_value.agg(F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("violations"))
 
 
-def _null_rows(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(column).isNull()).alias("violations"))
-
-
 def _orphan_rows(df: DataFrame, column: str, users: DataFrame) -> DataFrame:
     per_value = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     known = users.select(F.col("user_id").alias(column)).where(F.col(column).isNotNull()).distinct()
     return per_value.join(known, column, "left_anti").agg(F.sum("n").alias("violations"))
 
 
-def _invalid_json_rows(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count_if(~is_valid_json(column)).alias("violations"))
+def _row_checks(df: DataFrame, table: str) -> DataFrame:
+    """One row holding every row-level check of ``table`` (NULLs and JSON), in one pass."""
+    counts = []
+    for tname, constraint, column in CONSTRAINTS:
+        if tname != table:
+            continue
+        if constraint == "not_null":
+            counts.append(F.count_if(F.col(column).isNull()).alias(f"not_null:{column}"))
+        elif constraint == "json":
+            counts.append(F.count_if(~is_valid_json(column)).alias(f"json:{column}"))
+    return df.agg(*counts) if counts else None
 
 
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared constraint with the number of rows breaking it (zeros included)."""
+    """One row per declared constraint with the number of rows breaking it (zeros included).
+
+    Row-level checks (not-null, JSON) of a table share one aggregation; key
+    checks count per value; references are checked on distinct values.
+    """
     users = tables["users"]
+    row_checks = {t: _row_checks(tables[t], t) for t in ("users", "auth_events", "api_requests", "audit_log")}
     parts = []
     for table, constraint, column in CONSTRAINTS:
         df = tables[table]
@@ -83,12 +93,10 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             count = _duplicate_rows(df, column, null_counts=True)
         elif constraint == "unique":
             count = _duplicate_rows(df, column, null_counts=False)
-        elif constraint == "not_null":
-            count = _null_rows(df, column)
         elif constraint == "foreign_key":
             count = _orphan_rows(df, column, users)
         else:
-            count = _invalid_json_rows(df, column)
+            count = row_checks[table].select(F.col(f"`{constraint}:{column}`").alias("violations"))
         parts.append(_labelled(count, table, constraint, column))
     return reduce(DataFrame.unionByName, parts)
 
