@@ -121,10 +121,10 @@ def test_connected_components_equal_union_find(spark, edges):
     assert got == want
 
 
-def test_long_chain_converges_in_few_rounds(spark):
-    # Account i and i + 1 share address i: one cluster whose diameter is 64.
-    edges = [(i, f"a{i}") for i in range(64)] + [(i + 1, f"a{i}") for i in range(64)]
-    df = spark.createDataFrame(edges, "user_id long, ip string")
-    got = connected_components(df, "user_id", "ip", max_rounds=12).collect()
-    assert len(got) == 65 and {r["component"] for r in got} == {0}
-
+def test_long_chain_with_both_small_ids_at_its_ends(spark):
+    # A chain of 400 accounts, 1 at one end and 2 at the other, ids rising away from 2: the
+    # smallest id has to travel the whole length against the order of the ids.
+    chain = [1, *range(400, 1, -1)]
+    edges = [(user, f"a{i}") for i, pair in enumerate(zip(chain, chain[1:])) for user in pair]
+    got = connected_components(spark.createDataFrame(edges, "user_id long, ip string"), "user_id", "ip").collect()
+    assert len(got) == 400 and {r["component"] for r in got} == {1}
