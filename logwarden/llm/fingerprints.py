@@ -11,6 +11,8 @@ and its quantised weight, and other winners do not reproduce it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,38 +41,40 @@ def _race(word: Column, log_weight: Column, sample: int) -> Column:
     return F.ln(c) - y - r
 
 
-def signatures(texts: DataFrame, key: str, text_col: str) -> DataFrame:
-    """(``key``, ``s0``, ``s1``, ...): one number per sample; texts without words have no row.
+def signatures(texts: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
+    """The keys and ``_samples``, an array with one number per sample; texts without words have no row.
 
-    Rows that share a key are fingerprinted together, as one document.
+    Rows that share all keys are fingerprinted together, as one document.
     """
-    words = texts.select(key, F.explode(F.split(F.col(text_col), SPACE)).alias("_word")).where(F.col("_word") != "")
-    weighted = words.groupBy(key, F.xxhash64("_word").alias("_word")).agg(F.ln(F.count(F.lit(1))).alias("_weight"))
-    return weighted.groupBy(key).agg(*(F.min(_race(F.col("_word"), F.col("_weight"), i)).alias(f"s{i}") for i in range(SAMPLES)))
+    words = texts.select(*keys, F.explode(F.split(F.col(text_col), SPACE)).alias("_word")).where(F.col("_word") != "")
+    weighted = words.groupBy(*keys, F.xxhash64("_word").alias("_word")).agg(F.ln(F.count(F.lit(1))).alias("_weight"))
+    won = weighted.groupBy(*keys).agg(*(F.min(_race(F.col("_word"), F.col("_weight"), i)).alias(f"_s{i}") for i in range(SAMPLES)))
+    return won.select(*keys, F.array(*(F.hash(f"_s{i}") for i in range(SAMPLES))).alias("_samples"))
 
 
-def fingerprint_text(side: str = "") -> Column:
+def fingerprint_text(samples: str) -> Column:
     """The samples as hexadecimal text, 8 digits each; all zeros without words."""
-    digits = (F.lpad(F.lower(F.hex(F.xxhash64(f"{side}s{i}").bitwiseAND(F.lit(_LOW)))), 8, "0") for i in range(SAMPLES))
-    return F.when(F.col(f"{side}s0").isNull(), F.lit("0" * 8 * SAMPLES)).otherwise(F.concat(*digits))
+    digits = F.transform(samples, lambda s: F.lpad(F.lower(F.hex(s.cast("bigint").bitwiseAND(F.lit(_LOW)))), 8, "0"))
+    return F.coalesce(F.array_join(digits, ""), F.lit("0" * 8 * SAMPLES))
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal samples: 1 for two texts without words, 0 if only one has words."""
-    same = (F.col(f"{a}s{i}").eqNullSafe(F.col(f"{b}s{i}")).cast("int") for i in range(SAMPLES))
-    return sum(same, F.lit(0)) / F.lit(float(SAMPLES))
+    same = sum(((F.get(a, F.lit(i)) == F.get(b, F.lit(i))).cast("int") for i in range(SAMPLES)), F.lit(0))
+    both_empty = (F.col(a).isNull() & F.col(b).isNull()).cast("double")
+    return F.coalesce(same / F.lit(float(SAMPLES)), both_empty)
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id and ``fingerprint``, one row per id; a NULL text counts as empty."""
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    ids = texts.select("_id").distinct()
-    found = ids.join(signatures(texts, "_id", "_text").withColumnRenamed("_id", "_key"), F.col("_id").eqNullSafe(F.col("_key")), "left")
-    return found.select(F.col("_id").alias(id_col), fingerprint_text().alias("fingerprint"))
-
-
-def _side(signature: DataFrame, key: str, side: str) -> DataFrame:
-    return signature.select(F.col("_id").alias(key), *(F.col(f"s{i}").alias(f"{side}s{i}") for i in range(SAMPLES)))
+    found = signatures(texts, ["_id"], "_text").withColumnRenamed("_id", "_key")
+    return (
+        texts.select("_id")
+        .distinct()
+        .join(found, F.col("_id").eqNullSafe(F.col("_key")), "left")
+        .select(F.col("_id").alias(id_col), fingerprint_text("_samples").alias("fingerprint"))
+    )
 
 
 def edit_stability(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -99,20 +103,19 @@ def edit_stability(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "_text",
         F.concat(F.left("_text", F.length("_text") - F.col("_quarter")), F.col("_end")).alias("_edited"),
     )
+    # All that follows keeps the partitioning by id, so the texts move once and their words never.
     facts = both.select("_id", "_next", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"))
-    own = signatures(texts, "_id", "_text").checkpoint()
-    edited = signatures(both, "_id", "_edited")
-    return (
-        facts.join(_side(own, "_id", "own_"), "_id", "left")
-        .join(_side(edited, "_id", "edited_"), "_id", "left")
-        .join(_side(own, "_next", "next_"), "_next", "left")
-        .select(
-            F.col("_id").alias(id_col),
-            "n_chars",
-            "edited_sha256",
-            fingerprint_text("own_").alias("fingerprint"),
-            fingerprint_text("edited_").alias("edited_fingerprint"),
-            likeness("own_", "edited_").alias("near_edited"),
-            likeness("own_", "next_").alias("near_next"),
-        )
+    sides = both.select("_id", F.posexplode(F.array("_text", "_edited")).alias("_side", "_version"))
+    signed = signatures(sides, ["_id", "_side"], "_version")
+    pair = signed.groupBy("_id").agg(*(F.max(F.when(F.col("_side") == i, F.col("_samples"))).alias(name) for i, name in enumerate(("_own", "_other"))))
+    found = facts.join(pair, "_id", "left").checkpoint()
+    after = found.select(F.col("_id").alias("_next"), F.col("_own").alias("_after"))
+    return found.join(after, "_next").select(
+        F.col("_id").alias(id_col),
+        "n_chars",
+        "edited_sha256",
+        fingerprint_text("_own").alias("fingerprint"),
+        fingerprint_text("_other").alias("edited_fingerprint"),
+        likeness("_own", "_other").alias("near_edited"),
+        likeness("_own", "_after").alias("near_next"),
     )
