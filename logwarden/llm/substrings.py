@@ -26,7 +26,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,9 +33,8 @@ from pyspark.sql import functions as F
 from logwarden.session import ship_package
 
 WINDOW = 13
-GROUP = 6
+GROUP = 4
 SHARD_WORDS = 200_000
-HASHES_KEPT = 500_000
 CHUNK_CHARS = 4_000_000
 
 
@@ -95,27 +93,53 @@ class SuffixAutomaton:
             yield size
 
 
-class _Hashes(dict):
-    """Hash of each word, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= HASHES_KEPT:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+class Words:
+    """The words of several texts as arrays: where each begins and ends, and a hash of each.
 
+    The hash is a polynomial in the bytes, read off one running sum over all texts. Equal words
+    have equal hashes; unequal words that share one only cost a comparison later on.
+    """
 
-def anchors(hashes: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word group, position of the anchor of every window)."""
-    groups = np.zeros(max(0, len(hashes) - group + 1), dtype=np.uint64)
-    for i in range(group):
-        groups = groups * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(groups)]
-    groups = (groups ^ (groups >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    groups ^= groups >> np.uint64(32)
-    inside = window - group + 1
-    if len(groups) < inside:
-        return groups, np.empty(0, dtype=np.int64)
-    return groups, sliding_window_view(groups, inside).argmin(axis=1) + np.arange(len(groups) - inside + 1)
+    BASE = 0x9E3779B97F4A7C15
+    _up = _down = np.ones(1, dtype=np.uint64)
+
+    def __init__(self, texts: list[bytes | None]):
+        joined = b"\n".join(text or b"" for text in texts)
+        data = np.frombuffer(joined, dtype=np.uint8)
+        space = (data == 32) | ((data >= 9) & (data <= 13))
+        edges = np.flatnonzero(np.diff(space.astype(np.int8), prepend=1, append=1))
+        self.data, self.begin, self.end = joined, edges[::2], edges[1::2]
+        up, down = self._powers(len(data) + 1)
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+        self.hashes = (sums[self.end] - sums[self.begin]) * down[self.begin]
+        offsets = np.cumsum([0, *(len(text or b"") + 1 for text in texts)])
+        self.first = np.searchsorted(self.begin, offsets)  # first word of each text, and the end
+        self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
+
+    @classmethod
+    def _powers(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(cls._up) < size:
+            for name, base in (("_up", cls.BASE), ("_down", pow(cls.BASE, -1, 1 << 64))):
+                powers = np.full(size, base, dtype=np.uint64)
+                powers[0] = 1
+                setattr(cls, name, np.cumprod(powers, dtype=np.uint64))
+        return cls._up, cls._down
+
+    def anchors(self, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stretches of consecutive windows with one anchor: anchor position, first and last window."""
+        groups = np.zeros(max(0, len(self.hashes) - group + 1), dtype=np.uint64)
+        for i in range(group):
+            groups = groups * np.uint64(self.BASE) + self.hashes[i : i + len(groups)]
+        groups = (groups ^ (groups >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        self.groups = groups ^ (groups >> np.uint64(32))
+        inside = window - group + 1
+        if len(groups) < inside:
+            return (np.empty(0, dtype=np.int64),) * 3
+        smallest = sliding_window_view(self.groups, inside).argmin(axis=1) + np.arange(len(groups) - inside + 1)
+        whole = np.flatnonzero(self.text[: len(smallest)] == self.text[window - 1 :])  # windows within one text
+        begin = np.flatnonzero(np.diff(smallest[whole], prepend=-1))
+        return smallest[whole[begin]], whole[begin], whole[np.append(begin[1:], len(whole)) - 1] if len(whole) else whole
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[list[list]]:
@@ -135,18 +159,11 @@ def _shared_anchors(texts: DataFrame, window: int, group: int) -> DataFrame:
     """(``_id``, ``_at``): word positions, as a list, of the anchors that occur in several documents."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Hashes()
         for ids, texts in _chunks(batches, 1):
-            found, places, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-            for doc, text in zip(ids, texts):
-                words = (text or b"").split()
-                if len(words) >= window:
-                    groups, at = anchors(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), window, group)
-                    at = at[np.flatnonzero(np.diff(at, prepend=-1))]
-                    found.append(groups[at])
-                    places.append(at.astype(np.int32))
-                    docs.append(np.full(len(at), doc))
-            anchor, at, doc = np.concatenate(found), np.concatenate(places), np.concatenate(docs)
+            words = Words(texts)
+            place, _, _ = words.anchors(window, group)
+            text = words.text[place]
+            anchor, doc, at = words.groups[place], np.array(ids, dtype=np.int64)[text], (place - words.first[text]).astype(np.int32)
             order = np.argsort(anchor, kind="stable")
             anchor, at, doc = anchor[order], at[order], doc[order]
             first = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]))
@@ -209,26 +226,31 @@ def _repeats(rows: Iterator[tuple[int, int, bytes]], window: int) -> Iterator[tu
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, group: int = GROUP) -> DataFrame:
     """(``_id``, ``_spans``): per document, the (first, end) word positions to remove. Spans may overlap."""
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).cast("string").alias("_text")).where(F.col("_id").isNotNull())
-    marked = texts.join(_shared_anchors(texts, window, group), "_id")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).cast("string").alias("_text"))
+    # A left join, like the one that applies the result: both read the same shuffled texts.
+    marked = texts.join(_shared_anchors(texts.where(F.col("_id").isNotNull()), window, group), "_id", "left")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Hashes()
-        for ids, texts, places in _chunks(batches, 1):
+        for chunk in _chunks(batches, 1):
+            rows = sorted((row for row in zip(*chunk) if row[0] is not None and row[2]), key=lambda row: row[0])
+            if not rows:
+                continue
+            ids, texts, places = [list(column) for column in zip(*rows)]
+            words = Words(texts)
+            place, begin, last = words.anchors(window, group)
+            shared = np.concatenate([np.array(at) + first for at, first in zip(places, words.first)])
+            wanted = np.isin(place, shared)
+            place, begin, end = place[wanted], begin[wanted], last[wanted] + window
+            text = words.text[place]
             first: dict[bytes, int] = {}
-            out: list[tuple[int, int, int, bytes | None]] = []
-            for doc, text, at in sorted(zip(ids, texts, places)):
-                words = text.split()
-                groups, anchor = anchors(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), window, group)
-                begin = np.flatnonzero(np.diff(anchor, prepend=-1))
-                stop = np.append(begin[1:], len(anchor))
-                wanted = np.isin(anchor[begin], np.array(at))
-                begin, stop = begin[wanted], stop[wanted]
-                for a, b, key in zip(begin.tolist(), (stop + window - 1).tolist(), groups[anchor[begin]].view(np.int64).tolist()):
-                    stretch = b" ".join(words[a:b])
-                    earlier = first.setdefault(stretch, doc)
-                    settled = earlier < doc
-                    out.append((doc if settled else key, doc, a, b, None if settled else stretch))
+            out: list[tuple[int, int, int, int, bytes | None]] = []
+            stretches = zip(words.begin[begin].tolist(), words.end[end - 1].tolist())
+            starts = words.first[text]
+            rows = zip(words.groups[place].view(np.int64).tolist(), text.tolist(), (begin - starts).tolist(), (end - starts).tolist(), stretches)
+            for key, number, a, b, (start, stop) in rows:
+                doc, stretch = ids[number], words.data[start:stop]
+                settled = first.setdefault(stretch, doc) < doc
+                out.append((doc if settled else key, doc, a, b, None if settled else stretch))
             columns = list(zip(*out)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["_anchor", "_id", "_first", "_end", "_stretch"])
