@@ -17,7 +17,11 @@ INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def parsed(col: Column | str) -> Column:
     """The text as a VARIANT, NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(F.col(col) if isinstance(col, str) else col)
+    text = F.col(col) if isinstance(col, str) else col
+    # The parser stops after the first value. Text after it breaks one of these two wrappers.
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def is_valid_json(col: Column | str) -> Column:

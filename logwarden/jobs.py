@@ -9,8 +9,10 @@ detector defaults.  ``job_parameters`` shows exactly what each job passes.
 
 from __future__ import annotations
 
+import hashlib
 import inspect
 import os
+import uuid
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -29,6 +31,8 @@ AS_OF_CONF = "logwarden.as_of"
 
 # Evaluation instant used when neither the caller nor the session names one.
 DEFAULT_AS_OF = datetime(2026, 3, 30, tzinfo=UTC)
+# Triage keeps the detectors' short default windows, so it looks at a time with activity.
+TRIAGE_AS_OF = datetime(2026, 3, 26, 0, 30, tzinfo=UTC)
 
 # Length of the review: shorter detector windows are widened to it.
 REVIEW_PERIOD = timedelta(days=7)
@@ -77,10 +81,10 @@ def _load(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFra
     return load_tables(spark, tables_dir) if names is None else load_tables(spark, tables_dir, names)
 
 
-def evaluation_time(spark: SparkSession) -> datetime:
+def evaluation_time(spark: SparkSession, default: datetime = DEFAULT_AS_OF) -> datetime:
     """The instant detectors evaluate at for this session."""
     value = spark.conf.get(AS_OF_CONF, None)
-    return to_instant(value) if value else DEFAULT_AS_OF
+    return to_instant(value) if value else default
 
 
 def job_parameters(name: str) -> dict:
@@ -336,17 +340,20 @@ def sql_fields(params: dict, as_of: datetime) -> dict:
     return fields
 
 
-def job_sql(name: str, as_of: datetime | None = None) -> str | None:
-    """DuckDB statement stating what job ``name`` returns, or None when it has none."""
+def job_sql(name: str, as_of: datetime | None = None, review: bool = True) -> str | None:
+    """DuckDB statement stating what job ``name`` returns, or None when it has none.
+
+    Without ``review`` the detector keeps its default windows.
+    """
     if name in SUMMARY_SQL:
         detectors, builder = SUMMARY_SQL[name]
-        return builder({d: job_sql(d, as_of) for d in detectors})
+        return builder({d: job_sql(d, as_of or TRIAGE_AS_OF, review=False) for d in detectors})
     if name in PACK_SQL:
         return packs.findings_sql({d: job_sql(d, as_of) for d in PACK_SQL[name]})
     if name not in REFERENCE_SQL:
         return None
     template, detector = REFERENCE_SQL[name]
-    params = {**signature_defaults(detector), **job_parameters(name)}
+    params = {**signature_defaults(detector), **(job_parameters(name) if review else {})}
     return template.format(**sql_fields(params, to_instant(as_of or DEFAULT_AS_OF)))
 
 
@@ -381,8 +388,7 @@ def ip_threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triage.ip_threat_summary(
         t["auth_events"],
         t["api_requests"],
-        as_of=evaluation_time(spark),
-        overrides=_review_overrides(triage.IP_DETECTORS),
+        as_of=evaluation_time(spark, TRIAGE_AS_OF),
     )
 
 
@@ -392,8 +398,7 @@ def user_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         t["auth_events"],
         t["api_requests"],
         t["users"],
-        as_of=evaluation_time(spark),
-        overrides=_review_overrides(triage.USER_DETECTORS),
+        as_of=evaluation_time(spark, TRIAGE_AS_OF),
     )
 
 
@@ -454,11 +459,15 @@ def run_anomaly_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_daily_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both packs at default parameters for each day of the review period."""
+    """Both packs at default parameters for each day of the review period.
+
+    Every run writes to a folder of its own, so its findings are those of the tables as they
+    are now. To resume an interrupted run, call ``packs.backfill_daily_findings`` on its folder.
+    """
     as_of = evaluation_time(spark)
     last = (as_of - timedelta(days=1)).date()
     first = (as_of - REVIEW_PERIOD).date()
-    out = output_location(spark, "daily_findings", f"{first.isoformat()}_{last.isoformat()}")
+    out = output_location(spark, "daily_findings", f"{first.isoformat()}_{last.isoformat()}", uuid.uuid4().hex)
     return packs.backfill_daily_findings(spark, _load(spark, tables_dir), first, last, out)
 
 
@@ -479,9 +488,15 @@ SUMMARY_SQL = {
 # Store jobs.  Each source directory gets its own store under the store location.
 
 
+def _folder_name(tables_dir: str) -> str:
+    """A name of its own for each source directory, beginning with the directory's last part."""
+    path = os.path.normpath(tables_dir)
+    return f"{os.path.basename(path)}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
 def store_for(spark: SparkSession, tables_dir: str) -> str:
     """The store that holds the tables loaded from ``tables_dir``."""
-    return os.path.join(store_location(spark), os.path.basename(os.path.normpath(tables_dir)))
+    return os.path.join(store_location(spark), _folder_name(tables_dir))
 
 
 def initialize_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,7 +513,7 @@ def load_security_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw tables and replace the loaded store with them if they are clean."""
 
     raw = {t: read_raw(spark, table_path(tables_dir, t)) for t in SECURITY_TABLES}
-    location = os.path.join(store_location(spark), "loaded", os.path.basename(os.path.normpath(tables_dir)))
+    location = os.path.join(store_location(spark), "loaded", _folder_name(tables_dir))
     return store.load_security_tables(spark, raw, location, "overwrite", evaluation_time(spark))
 
 

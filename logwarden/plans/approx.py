@@ -1,9 +1,9 @@
 """Approximate statistics for long histories.
 
-Distinct counts use mergeable HLL sketches (``hll_sketch_agg``): each task keeps
-a fixed-size sketch per group instead of the group's distinct values, and the
-shuffle moves sketches, not (group, value) pairs.  Small cardinalities stay in
-the sketch's exact list mode.  Percentiles use ``percentile_approx`` with a rank
+Distinct counts use mergeable theta sketches (``theta_sketch_agg``): each task keeps
+a sketch of bounded size per group instead of the group's distinct values, and the
+shuffle moves sketches, not (group, value) pairs.  Counts below the sketch's size
+are exact.  Percentiles use ``percentile_approx`` with a rank
 error of ``1 / accuracy``.
 """
 
@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.predicates import is_login, is_successful_login
 
-# log2 of the sketch width: relative standard error about 1.04 / sqrt(2**14) = 0.8%.
-HLL_LG_K = 14
+# log2 of the sketch size: relative standard error about 1 / sqrt(2**14) = 0.8%.
+SKETCH_LG_K = 14
 
 # percentile_approx accuracy: ranks within 0.1% of the group size.
 PERCENTILE_ACCURACY = 1000
 
 
 def _distinct_estimate(col: str) -> F.Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K)).cast("double")
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), SKETCH_LG_K)).cast("double")
 
 
 def approx_distinct_ips_per_user_daily(auth: DataFrame) -> DataFrame:

@@ -177,12 +177,11 @@ GROUP BY u.email HAVING COUNT(*) >= {min_actions}
 """
 
 UNAUDITED_TRANSACTIONS_SQL = """
-SELECT DISTINCT t.transaction_id
-FROM transactions t
-LEFT JOIN audit_log a
-  ON a.target_type = 'transaction' AND a.action = 'transaction_created'
- AND a.target_id = CAST(t.transaction_id AS VARCHAR)
-WHERE t.created_at >= {cutoff} AND a.audit_id IS NULL
+SELECT transaction_id FROM transactions WHERE created_at >= {cutoff}
+EXCEPT
+SELECT TRY_CAST(target_id AS BIGINT) FROM audit_log
+WHERE action = 'transaction_created' AND target_type = 'transaction'
+  AND target_id = CAST(TRY_CAST(target_id AS BIGINT) AS VARCHAR)
 """
 
 AUDIT_COVERAGE_DAILY_SQL = """

@@ -77,14 +77,21 @@ def visible_commits(spark: SparkSession, location: str, table: str) -> list[str]
     rows = sorted((r for r in _commit_rows(spark, location) if r["table"] == table), key=lambda r: r["seq"])
     visible: list[str] = []
     for r in rows:
-        if r["kind"] == "replace":
+        if r["kind"] in ("replace", "reset"):
             visible = []
         visible.append(r["commit_id"])
     return visible
 
 
 def committed_batches(spark: SparkSession, location: str) -> set[str]:
-    return {r["batch"] for r in _commit_rows(spark, location) if r["batch"]}
+    """Batch names stored since the last reset."""
+    start = generation(spark, location)
+    return {r["batch"] for r in _commit_rows(spark, location) if r["batch"] and r["seq"] > start}
+
+
+def generation(spark: SparkSession, location: str) -> int:
+    """Number of the commit that last reset the store; 0 if none did."""
+    return max((r["seq"] for r in _commit_rows(spark, location) if r["kind"] == "reset"), default=0)
 
 
 def read_stored(
@@ -192,14 +199,15 @@ def initialize_store(spark: SparkSession, tables: Mapping[str, DataFrame], locat
 def reset_store(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> DataFrame:
     """Replace whatever the store holds with the initial rows, as on a fresh first start.
 
-    Earlier files are hidden by the new ``replace`` commits, not deleted.
+    Earlier files are hidden by the new ``reset`` commits, not deleted. Batch names and
+    stream progress from before the reset no longer count.
     Returns ``table, stored``.
     """
     entries = []
     for table in SECURITY_TABLES:
         cid = new_commit_id()
         write_files(tables[table], location, table, cid)
-        entries.append((cid, table, "replace", None, count_written(spark, location, table, cid)))
+        entries.append((cid, table, "reset", None, count_written(spark, location, table, cid)))
     commit(spark, location, entries)
     return _result(spark, [(t, n) for _, t, _, _, n in entries], "table string, stored bigint")
 
@@ -280,8 +288,10 @@ def load_security_tables(
         for table, constraint, column in CONSTRAINTS:
             if constraint in ("primary_key", "unique"):
                 known = stored[table].select(column).where(F.col(column).isNotNull()).distinct()
-                extra[table] += tables[table].join(known, column, "left_semi").count()
-        all_users = tables["users"].select("user_id").unionByName(stored["users"].select("user_id"))
+                # Keys repeated inside the batch are counted by its own checks.
+                once = tables[table].groupBy(column).count().where("count = 1")
+                extra[table] += once.join(known, column, "left_semi").count()
+        all_users = tables["users"].select("user_id").unionByName(stored["users"].select("user_id")).dropna()
         report = constraint_violations({**tables, "users": _with_known_ids(tables["users"], all_users)})
     else:
         report = constraint_violations(tables)

@@ -46,7 +46,8 @@ def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     if fmt == "parquet":
         return conform(spark.read.parquet(path), schema)
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+        # Columns are found by name, whatever their order; a value of the wrong type is an error.
+        return conform(spark.read.option("header", "true").csv(path), schema)
     if fmt == "json":
         return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
     raise ValueError(f"unsupported format {fmt!r}; expected one of {SUPPORTED_FORMATS}")

@@ -43,12 +43,13 @@ def start_ingest(
     different tables, so the queries may run side by side.
     """
     queries = []
+    start = store.generation(spark, location)  # a reset store is filled from the beginning
     for table, source in sources.items():
         if table not in LOG_KEYS:
             raise ValueError(f"{table!r} is not a log")
         writer = (
             log_stream(spark, source, table, files_per_trigger)
-            .writeStream.option("checkpointLocation", os.path.join(location, "_streams", table))
+            .writeStream.option("checkpointLocation", os.path.join(location, "_streams", str(start), table))
             .foreachBatch(_append(location, table))
         )
         writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

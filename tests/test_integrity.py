@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from logwarden.functions.json_fields import is_valid_json
 from logwarden.plans import integrity
 from logwarden.sources.tables import apply_defaults, load_tables
 from tests import builders as b
@@ -83,3 +85,9 @@ def test_apply_defaults_only_for_absent_columns(spark):
     assert apply_defaults(absent, "users", at()).first()["status"] == "ACTIVE"
     assert apply_defaults(absent, "users", at()).first()["created_at"] is not None
     assert apply_defaults(present, "users", at()).first()["status"] is None
+
+
+@pytest.mark.parametrize("text, valid", [('{"a":1}', True), (" [1, 2] ", True), ("7", True), ('{"a":1} trailing', False), ('{"a":1}}', False), ("1 2", False), ('1], [2', False), ("", False)])
+def test_json_is_valid_as_a_whole(spark, text, valid):
+    row = spark.createDataFrame([(text,)], "t string").select(is_valid_json("t").alias("ok")).first()
+    assert row["ok"] is valid

@@ -11,7 +11,7 @@ from logwarden.schemas import LOG_KEYS, SECURITY_TABLES
 from logwarden.sources import store
 from logwarden.sources.tables import load_tables
 from tests import builders as b
-from tests.builders import at
+from tests.builders import T0, at
 
 
 def _fresh():
@@ -142,3 +142,15 @@ def test_detectors_on_the_store_prune_dates_and_agree(spark, small_dir):
         credential.brute_force_logins(stored["auth_events"], as_of=as_of).explain("formatted")
     partition_filters = [line for line in buffer.getvalue().splitlines() if line.startswith("PartitionFilters")]
     assert partition_filters and "event_date" in partition_filters[0] and ">= 2026-03-24)" in partition_filters[0]
+
+
+def test_batch_name_is_free_again_after_a_reset(spark, tmp_path):
+    location = str(tmp_path / "store")
+    users = b.users(spark, [(1, "a@example.org", "ACTIVE", T0)])
+    none = {"users": users, "auth_events": b.auth(spark, []), "api_requests": b.api(spark, []), "audit_log": b.audit(spark, [])}
+    day = {"auth_events": b.auth(spark, [(1, 1, "192.0.2.1", "agent", "login", True, T0)])}
+    store.initialize_store(spark, none, location)
+    for _ in range(2):
+        assert store.append_log_batch(spark, day, location, "day-1").first()["appended"] == 1
+        assert store.append_log_batch(spark, day, location, "day-1").first()["appended"] == 0
+        store.reset_store(spark, none, location)
