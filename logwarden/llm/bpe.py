@@ -175,12 +175,9 @@ class WordTokenizer:
 
     def encode(self, text: bytes | None) -> tuple[bytes, bytes]:
         """The ids as little-endian unsigned 32-bit integers, and the decoded text in UTF-8."""
-        known, ids, labels = self.known, [], []
-        for piece in (text or b"").split():
-            found = known.get(piece) or self._piece(piece)
-            ids.append(found[0])
-            labels.append(found[1])
-        return b"".join(ids), b"".join(labels)[:-1]
+        known, new = self.known.get, self._piece
+        found = [known(piece) or new(piece) for piece in (text or b"").split()]
+        return b"".join([ids for ids, _ in found]), b"".join([labels for _, labels in found])[:-1]
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(self.text[i] for i in ids if i in self.text)
