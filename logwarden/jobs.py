@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.timeutil import UTC, cutoff, to_instant
 from logwarden.models.login_risk import login_risk
-from logwarden.plans import api_abuse, approx, audit, behaviour, credential, integrity, metrics, packs, takeover, triage
-from logwarden.schemas import SECURITY_TABLES
+from logwarden.plans import api_abuse, approx, audit, behaviour, credential, episodes, integrity, metrics, packs, report, rule_quality, takeover, triage
+from logwarden.schemas import LOGIN_REVIEWS, SECURITY_TABLES
 from logwarden.session import configure
 from logwarden.sources import store
 from logwarden.sources.outputs import output_location, store_location
-from logwarden.sources.tables import load_tables, read_raw, table_path
+from logwarden.sources.tables import conform, load_tables, read_raw, table_path
 
 AS_OF_CONF = "logwarden.as_of"
 
@@ -290,6 +290,7 @@ REFERENCE_SQL = {
     "audit_coverage_daily": (audit.AUDIT_COVERAGE_DAILY_SQL, audit.audit_coverage_daily),
     "critical_actions_after_new_ip": (audit.CRITICAL_ACTIONS_AFTER_NEW_IP_SQL, audit.critical_actions_after_new_ip),
     "login_hour_outliers": (behaviour.LOGIN_HOUR_OUTLIERS_SQL, behaviour.login_hour_outliers),
+    "attack_episodes": (episodes.ATTACK_EPISODES_SQL, episodes.attack_episodes),
     "linked_accounts_by_ip": (behaviour.LINKED_ACCOUNTS_BY_IP_SQL, behaviour.linked_accounts_by_ip),
     "daily_security_metrics": (metrics.DAILY_SECURITY_METRICS_SQL, metrics.daily_security_metrics),
     "login_failure_histogram": (metrics.LOGIN_FAILURE_HISTOGRAM_SQL, metrics.login_failure_histogram),
@@ -440,6 +441,17 @@ def login_hour_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.login_hour_outliers(auth, as_of=evaluation_time(spark), **job_parameters("login_hour_outliers"))
 
 
+def attack_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return episodes.attack_episodes(_load(spark, tables_dir, ("auth_events",))["auth_events"])
+
+
+def login_rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many confirmed takeovers of the review window each login rule finds."""
+    auth = _load(spark, tables_dir, ("auth_events",))["auth_events"]
+    reviews = conform(read_raw(spark, table_path(tables_dir, "login_reviews")), LOGIN_REVIEWS)
+    return rule_quality.login_rule_quality(auth, reviews, as_of=evaluation_time(spark))
+
+
 def linked_accounts_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.linked_accounts_by_ip(_load(spark, tables_dir, ("auth_events",))["auth_events"])
 
@@ -509,6 +521,17 @@ def reset_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.reset_store(spark, tables, store_for(spark, tables_dir))
 
 
+def alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked findings of the threshold detectors on the stored logs, at their default windows.
+
+    The first run loads the tables of ``tables_dir`` into the store; later ones read what it holds.
+    """
+    initialize_store(spark, tables_dir)
+    stored = store.read_store(spark, store_for(spark, tables_dir))
+    found = report.alert_report(stored, as_of=evaluation_time(spark, TRIAGE_AS_OF))
+    return report.write_report(found, output_location(spark, "alert_report", uuid.uuid4().hex))
+
+
 def load_security_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw tables and replace the loaded store with them if they are clean."""
 

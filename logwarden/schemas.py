@@ -62,6 +62,13 @@ TRANSACTIONS = T.StructType(
     ]
 )
 
+LOGIN_REVIEWS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType(), False),
+        T.StructField("confirmed", T.BooleanType(), True),
+    ]
+)
+
 # The four tables of the store, in load order (the dimension first).
 SECURITY_TABLES = {
     "users": USERS,
