@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta
 from functools import reduce
 
@@ -23,6 +24,9 @@ from logwarden.plans import api_abuse, audit, credential, takeover
 
 Tables = Mapping[str, DataFrame]
 
+# Detectors of a pack run side by side, so that one's last tasks leave no executor idle.
+DETECTORS_AT_ONCE = 4
+
 # The check pack: twelve security checks, in pack order.
 CHECK_PACK: dict[str, Callable[[Tables, datetime, dict], DataFrame]] = {
     "brute_force_logins": lambda t, a, p: credential.brute_force_logins(t["auth_events"], as_of=a, **p),
@@ -93,11 +97,15 @@ def run_pack(
     findings.
     """
     run_dir = os.path.join(out_dir, f"run={uuid.uuid4().hex}")
-    counts = []
-    for name, df in pack_results(pack, tables, as_of, overrides).items():
+
+    def write(result: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = result
         path = os.path.join(run_dir, name)
         df.write.mode("errorifexists").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(DETECTORS_AT_ONCE) as pool:
+        counts = list(pool.map(write, pack_results(pack, tables, as_of, overrides).items()))
     summary = spark.createDataFrame(counts, "detector string, findings bigint")
     summary_path = os.path.join(run_dir, "summary")
     summary.coalesce(1).write.mode("errorifexists").parquet(summary_path)
