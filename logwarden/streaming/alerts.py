@@ -42,11 +42,14 @@ def log_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigg
     )
 
 
-def deduplicated(stream: DataFrame, table: str, lateness: str = LATENESS) -> DataFrame:
-    """Timed rows of a log stream with each id once."""
+def deduplicated(stream: DataFrame, table: str, kind: Column | None = None, lateness: str = LATENESS) -> DataFrame:
+    """Timed rows of a log stream with each id once; only those of ``kind``, if given.
+
+    Rows of other kinds go first, so their ids take up no state.
+    """
+    timed = stream.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     return (
-        stream.where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", lateness)
+        (timed if kind is None else timed.where(kind))
         .dropDuplicatesWithinWatermark([LOG_KEYS[table]])
     )
 
@@ -105,7 +108,7 @@ def run_to_sink(alerts: DataFrame, out_dir: str, keys: Sequence[str]) -> DataFra
 
 def failed_logins_by_ip_alerts(logins: DataFrame, *, min_failures: int = 10, width: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Failed logins per address and 15-minute window, at or above ``min_failures``."""
-    rows = deduplicated(logins, "auth_events").where(is_failed_login())
+    rows = deduplicated(logins, "auth_events", is_failed_login())
     return windowed_counts(
         rows, width, ["ip_address"], [F.count(F.lit(1)).alias("failed_logins")], F.col("failed_logins") >= min_failures
     )
@@ -113,7 +116,7 @@ def failed_logins_by_ip_alerts(logins: DataFrame, *, min_failures: int = 10, wid
 
 def brute_force_alerts(logins: DataFrame, *, min_failures: int = 5, width: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Failed logins per account, address and 15-minute window, at or above ``min_failures``."""
-    rows = deduplicated(logins, "auth_events").where(is_failed_login())
+    rows = deduplicated(logins, "auth_events", is_failed_login())
     return windowed_counts(
         rows,
         width,
@@ -132,7 +135,7 @@ def password_spraying_alerts(
     gathered as a set.  A set holds one entry per distinct account of one
     address in one window, which the window's length bounds.
     """
-    rows = deduplicated(logins, "auth_events").where(is_failed_login())
+    rows = deduplicated(logins, "auth_events", is_failed_login())
     return windowed_counts(
         rows,
         width,
@@ -166,49 +169,49 @@ def hourly_denial_counts(requests: DataFrame, *, width: timedelta = timedelta(ho
 
 def server_error_alerts(requests: DataFrame, *, min_errors: int = 10, width: timedelta = timedelta(hours=1)) -> DataFrame:
     """Server errors per path and hour, at or above ``min_errors``."""
-    rows = deduplicated(requests, "api_requests").where(is_server_error())
+    rows = deduplicated(requests, "api_requests", is_server_error())
     return windowed_counts(rows, width, ["path"], [F.count(F.lit(1)).alias("errors_5xx")], F.col("errors_5xx") >= min_errors)
 
 
 def audit_burst_alerts(records: DataFrame, *, min_actions: int = 10, width: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Audit rows per actor and 15-minute window, at or above ``min_actions``."""
-    rows = deduplicated(records, "audit_log").where(F.col("actor_id").isNotNull())
+    rows = deduplicated(records, "audit_log", F.col("actor_id").isNotNull())
     return windowed_counts(rows, width, ["actor_id"], [F.count(F.lit(1)).alias("actions")], F.col("actions") >= min_actions)
 
 
 # Catch-up runs: every available file of one log, then the final alert table.
 
 
-def stream_failed_logins_by_ip(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
-    alerts = failed_logins_by_ip_alerts(log_stream(spark, source_dir, "auth_events"), **params)
+def stream_failed_logins_by_ip(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
+    alerts = failed_logins_by_ip_alerts(log_stream(spark, source_dir, "auth_events", files_per_trigger), **params)
     return run_to_sink(alerts, out_dir, ["ip_address"])
 
 
-def stream_brute_force_logins(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
-    alerts = brute_force_alerts(log_stream(spark, source_dir, "auth_events"), **params)
+def stream_brute_force_logins(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
+    alerts = brute_force_alerts(log_stream(spark, source_dir, "auth_events", files_per_trigger), **params)
     return run_to_sink(alerts, out_dir, ["user_id", "ip_address"])
 
 
-def stream_password_spraying(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
-    alerts = password_spraying_alerts(log_stream(spark, source_dir, "auth_events"), **params)
+def stream_password_spraying(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
+    alerts = password_spraying_alerts(log_stream(spark, source_dir, "auth_events", files_per_trigger), **params)
     return run_to_sink(alerts, out_dir, ["ip_address"])
 
 
-def stream_request_rate_by_ip(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
-    alerts = request_rate_alerts(log_stream(spark, source_dir, "api_requests"), **params)
+def stream_request_rate_by_ip(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
+    alerts = request_rate_alerts(log_stream(spark, source_dir, "api_requests", files_per_trigger), **params)
     return run_to_sink(alerts, out_dir, ["ip_address"])
 
 
-def stream_hourly_denials(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
-    alerts = hourly_denial_counts(log_stream(spark, source_dir, "api_requests"), **params)
+def stream_hourly_denials(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
+    alerts = hourly_denial_counts(log_stream(spark, source_dir, "api_requests", files_per_trigger), **params)
     return run_to_sink(alerts, out_dir, [])
 
 
-def stream_server_errors_by_endpoint(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
-    alerts = server_error_alerts(log_stream(spark, source_dir, "api_requests"), **params)
+def stream_server_errors_by_endpoint(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
+    alerts = server_error_alerts(log_stream(spark, source_dir, "api_requests", files_per_trigger), **params)
     return run_to_sink(alerts, out_dir, ["path"])
 
 
-def stream_audit_bursts(spark: SparkSession, source_dir: str, out_dir: str, **params) -> DataFrame:
-    alerts = audit_burst_alerts(log_stream(spark, source_dir, "audit_log"), **params)
+def stream_audit_bursts(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
+    alerts = audit_burst_alerts(log_stream(spark, source_dir, "audit_log", files_per_trigger), **params)
     return run_to_sink(alerts, out_dir, ["actor_id"])
