@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.timeutil import UTC, cutoff, to_instant
 from logwarden.models.login_risk import login_risk
-from logwarden.plans import api_abuse, approx, audit, behaviour, credential, episodes, integrity, metrics, packs, report, rule_quality, takeover, triage
+from logwarden.plans import api_abuse, approx, audit, behaviour, credential, episodes, impact, integrity, metrics, packs, report, rule_quality, takeover, triage
 from logwarden.schemas import LOGIN_REVIEWS, SECURITY_TABLES
 from logwarden.session import configure
 from logwarden.sources import store
@@ -445,6 +445,10 @@ def attack_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.attack_episodes(_load(spark, tables_dir, ("auth_events",))["auth_events"])
 
 
+def takeover_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run(spark, tables_dir, impact.takeover_impact, "takeover_impact", "auth_events", "api_requests", "audit_log")
+
+
 def login_rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many confirmed takeovers of the review window each login rule finds."""
     auth = _load(spark, tables_dir, ("auth_events",))["auth_events"]

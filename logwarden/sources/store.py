@@ -2,16 +2,18 @@
 
 Layout under the store location::
 
-    _commits/                    append-only log, one row per (commit, table)
+    _commits/<id>/               append-only log, one row per (commit, table)
     users/commit=<id>/           rows written by that commit
     <log>/commit=<id>/event_date=<day>/   logs are laid out by UTC event date
 
 A write first puts its files under a fresh ``commit=<id>`` folder and then
-appends one commit-log file naming that id for every table it touched.  Only
+adds one commit-log folder naming that id for every table it touched.  Only
 committed ids are read, so a job that stops half way leaves nothing visible and
 can simply run again.  A ``replace`` commit hides every earlier commit of its
 table; ``append`` commits add to it.  Nothing is ever deleted: superseded files
-stay until an operator purges them.  The store assumes one writer at a time.
+stay until an operator purges them.  Writers of different tables may run side by
+side; each table has one writer at a time.  Many small appends make reads list many
+commits; ``cluster_log_tables`` merges them into one.
 """
 
 from __future__ import annotations
@@ -58,40 +60,36 @@ def stored_schema(table: str) -> T.StructType:
 
 def commit_log(spark: SparkSession, location: str) -> DataFrame:
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(location, COMMITS))
+        return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(location, COMMITS), recursiveFileLookup=True)
     except AnalysisException:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def _commit_rows(spark: SparkSession, location: str) -> list:
-    # The commit log holds a few rows per job run; it is small by construction.
-    return commit_log(spark, location).collect()
+def _commit_rows(spark: SparkSession, location: str, table: str) -> list:
+    """Log rows of ``table`` since its content was last replaced, which they make up."""
+    log = commit_log(spark, location).where(F.col("table") == table)
+    start = log.where(F.col("kind").isin("replace", "reset")).agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_start"))
+    return log.join(F.broadcast(start), F.col("seq") >= F.col("_start")).orderBy("seq").collect()
 
 
 def store_exists(spark: SparkSession, location: str) -> bool:
-    return len(_commit_rows(spark, location)) > 0
+    return not commit_log(spark, location).isEmpty()
 
 
 def visible_commits(spark: SparkSession, location: str, table: str) -> list[str]:
     """Commit ids whose rows make up ``table`` now."""
-    rows = sorted((r for r in _commit_rows(spark, location) if r["table"] == table), key=lambda r: r["seq"])
-    visible: list[str] = []
-    for r in rows:
-        if r["kind"] in ("replace", "reset"):
-            visible = []
-        visible.append(r["commit_id"])
-    return visible
+    return [r["commit_id"] for r in _commit_rows(spark, location, table)]
 
 
-def committed_batches(spark: SparkSession, location: str) -> set[str]:
-    """Batch names stored since the last reset."""
-    start = generation(spark, location)
-    return {r["batch"] for r in _commit_rows(spark, location) if r["batch"] and r["seq"] > start}
+def is_committed(spark: SparkSession, location: str, batch_name: str) -> bool:
+    """Whether a batch of that name was stored since the last reset."""
+    named = (F.col("batch") == batch_name) & (F.col("seq") > generation(spark, location))
+    return not commit_log(spark, location).where(named).isEmpty()
 
 
 def generation(spark: SparkSession, location: str) -> int:
     """Number of the commit that last reset the store; 0 if none did."""
-    return max((r["seq"] for r in _commit_rows(spark, location) if r["kind"] == "reset"), default=0)
+    return commit_log(spark, location).where(F.col("kind") == "reset").agg(F.max("seq")).first()[0] or 0
 
 
 def read_stored(
@@ -158,17 +156,18 @@ def count_written(spark: SparkSession, location: str, table: str, commit_id: str
 
 
 def commit(spark: SparkSession, location: str, entries: list[tuple[str, str, str, str | None, int]]) -> None:
-    """Append one commit-log file naming ``(commit_id, table, kind, batch, rows)`` entries."""
+    """Add one commit-log folder naming ``(commit_id, table, kind, batch, rows)`` entries."""
     seq = (commit_log(spark, location).agg(F.max("seq")).first()[0] or 0) + 1
     now = datetime.now(timezone.utc)
     rows = [(seq, cid, table, kind, batch, int(n), now) for cid, table, kind, batch, n in entries]
-    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        os.path.join(location, COMMITS)
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(location, COMMITS, uuid.uuid4().hex)
     )
 
 
 def stored_counts(spark: SparkSession, location: str, tables) -> dict[str, int]:
-    return {t: read_stored(spark, location, t).count() for t in tables}
+    """Rows of each table, summed from the commit log."""
+    return {t: sum(r["rows"] for r in _commit_rows(spark, location, t)) for t in tables}
 
 
 def _result(spark: SparkSession, rows, schema: str) -> DataFrame:
@@ -227,7 +226,7 @@ def append_log_batch(
     committed adds nothing.  Returns ``table, appended, stored``.
     """
     logs = [t for t in LOG_KEYS if t in batch]
-    if batch_name in committed_batches(spark, location):
+    if is_committed(spark, location, batch_name):
         counts = stored_counts(spark, location, logs)
         return _result(spark, [(t, 0, counts[t]) for t in logs], "table string, appended bigint, stored bigint")
     entries = []

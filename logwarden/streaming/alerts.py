@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from logwarden.functions.predicates import count_where, is_failed_login, is_server_error
+from logwarden.functions.predicates import count_where, is_failed_login, is_login, is_server_error
 from logwarden.schemas import LOG_KEYS, schema_of
 from logwarden.streaming.sink import latest_per_key, read_batches, write_batch
 
@@ -126,23 +126,30 @@ def brute_force_alerts(logins: DataFrame, *, min_failures: int = 5, width: timed
     )
 
 
-def password_spraying_alerts(
-    logins: DataFrame, *, min_users: int = 5, min_failures: int = 15, width: timedelta = timedelta(minutes=30)
-) -> DataFrame:
-    """Addresses whose failed logins in a 30-minute window are numerous and hit many accounts.
+def logins_by_account(logins: DataFrame, kind: Column, *, width: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Login rows of ``kind`` per window, address and account.
 
-    Streaming aggregation has no exact distinct count; the window's accounts are
-    gathered as a set.  A set holds one entry per distinct account of one
-    address in one window, which the window's length bounds.
+    One small state row per account keeps an address that meets very many accounts spread over
+    all tasks. ``spraying_addresses`` and ``stuffing_addresses`` turn the counts in the sink into alerts.
     """
-    rows = deduplicated(logins, "auth_events", is_failed_login())
-    return windowed_counts(
-        rows,
-        width,
-        ["ip_address"],
-        [F.count(F.lit(1)).alias("failed_logins"), F.size(F.collect_set("user_id")).cast("bigint").alias("distinct_users")],
-        (F.col("distinct_users") >= min_users) & (F.col("failed_logins") >= min_failures),
+    rows = deduplicated(logins, "auth_events", kind)
+    return windowed_counts(rows, width, ["ip_address", "user_id"], [F.count(F.lit(1)).alias("logins")], None)
+
+
+def spraying_addresses(counts: DataFrame, *, min_users: int = 5, min_failures: int = 15) -> DataFrame:
+    """Addresses whose failed logins in a window are numerous and hit many accounts."""
+    found = counts.groupBy("window_start", "window_end", "ip_address").agg(
+        F.sum("logins").alias("failed_logins"), F.count("user_id").alias("distinct_users")
     )
+    return found.where((F.col("distinct_users") >= min_users) & (F.col("failed_logins") >= min_failures))
+
+
+def stuffing_addresses(counts: DataFrame, *, min_users: int = 10) -> DataFrame:
+    """Addresses that attempt logins to many accounts in a window, whatever the outcome."""
+    found = counts.groupBy("window_start", "window_end", "ip_address").agg(
+        F.count("user_id").alias("targeted_users"), F.sum("logins").alias("attempts")
+    )
+    return found.where(F.col("targeted_users") >= min_users)
 
 
 def request_rate_alerts(requests: DataFrame, *, min_requests: int = 300, width: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -193,8 +200,13 @@ def stream_brute_force_logins(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def stream_password_spraying(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
-    alerts = password_spraying_alerts(log_stream(spark, source_dir, "auth_events", files_per_trigger), **params)
-    return run_to_sink(alerts, out_dir, ["ip_address"])
+    counts = logins_by_account(log_stream(spark, source_dir, "auth_events", files_per_trigger), is_failed_login())
+    return spraying_addresses(run_to_sink(counts, out_dir, ["ip_address", "user_id"]), **params)
+
+
+def stream_credential_stuffing(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
+    counts = logins_by_account(log_stream(spark, source_dir, "auth_events", files_per_trigger), is_login())
+    return stuffing_addresses(run_to_sink(counts, out_dir, ["ip_address", "user_id"]), **params)
 
 
 def stream_request_rate_by_ip(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:

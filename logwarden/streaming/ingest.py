@@ -40,7 +40,7 @@ def start_ingest(
 
     With ``processing_time`` the queries keep running; without it each one
     processes the files available and stops.  Appends of different logs touch
-    different tables, so the queries may run side by side.
+    different tables and commits, so the queries run side by side.
     """
     queries = []
     start = store.generation(spark, location)  # a reset store is filled from the beginning
@@ -64,7 +64,7 @@ def stream_ingest_logs(
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Ingest every available file of each log, then report distinct ids stored per log."""
-    for table, source in sources.items():
-        start_ingest(spark, {table: source}, location, None, files_per_trigger)[0].awaitTermination()
+    for query in start_ingest(spark, sources, location, None, files_per_trigger):
+        query.awaitTermination()
     rows = [(t, store.read_stored(spark, location, t).select(LOG_KEYS[t]).distinct().count()) for t in sources]
     return spark.createDataFrame(rows, "table string, stored bigint")
