@@ -128,9 +128,12 @@ def _failed_checks(df: DataFrame, table: str, users: DataFrame) -> DataFrame:
         elif constraint == "not_null":
             check(constraint, column, F.col(column).isNull())
         elif constraint == "foreign_key":
-            known = users.select(F.col("user_id").alias(column)).where(F.col(column).isNotNull()).distinct()
+            known = users.where(F.col("user_id").isNotNull()).select(F.col("user_id").cast("string").alias("_ref")).distinct()
             flag = f"_known_{column}"
-            out = out.join(known.withColumn(flag, F.lit(True)), column, "left")
+            # Rows without an account get keys of their own, which match nothing and spread over all tasks.
+            alone = F.concat(F.lit("none:"), F.xxhash64(*df.columns).cast("string"))
+            out = out.withColumn("_ref", F.coalesce(F.col(column).cast("string"), alone))
+            out = out.join(known.withColumn(flag, F.lit(True)), "_ref", "left").drop("_ref")
             check(constraint, column, F.col(column).isNotNull() & F.col(flag).isNull())
         else:
             check(constraint, column, ~is_valid_json(column))

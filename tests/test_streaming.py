@@ -125,3 +125,14 @@ def test_continuous_alert_sink(spark, auth):
     once = alerts.stream_brute_force_logins(spark, whole, os.path.join(whole_root, "out"), min_failures=2)
     cols = ["window_start", *keys, "failed_attempts"]
     assert {tuple(r) for r in live.select(*cols).collect()} == {tuple(r) for r in once.select(*cols).collect()}
+
+
+def test_spraying_and_stuffing_from_account_counts(spark):
+    first, second = "2026-03-10 12:00:00", "2026-03-10 12:30:00"
+    rows = [(first, second, "ip-a", 1, 3), (first, second, "ip-a", 2, 2), (first, second, "ip-a", None, 4), (first, second, None, 1, 9), (second, second, "ip-a", 3, 9)]
+    counts = spark.createDataFrame(rows, "window_start string, window_end string, ip_address string, user_id bigint, logins bigint")
+    sprayed = alerts.spraying_addresses(counts, min_users=2, min_failures=9)
+    assert [tuple(r) for r in sprayed.collect()] == [(first, second, "ip-a", 9, 2)]
+    assert alerts.spraying_addresses(counts, min_users=2, min_failures=10).count() == 0
+    stuffed = alerts.stuffing_addresses(counts, min_users=2)
+    assert [tuple(r) for r in stuffed.collect()] == [(first, second, "ip-a", 2, 9)]
