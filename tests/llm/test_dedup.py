@@ -93,6 +93,32 @@ def test_later_line_runs_go(spark):
     assert got == {1: ("a\nb\nc\nd", 4, 0), 2: ("x\ny", 5, 3), 3: ("b\nc", 2, 0), 4: ("", 1, 0), 5: ("z", 4, 3)}
 
 
+def test_long_repeated_lines_go_alone(spark):
+    long = " ".join(f"w{n}" for n in range(60))
+    half = [" ".join(f"{side}{n}" for n in range(7)) for side in "lr"]
+    docs = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd"), (3, "\n".join(["e", *half, "f"])), (4, "\n".join(["g", *half, "h"])), (5, f"{half[0]}\na"), (6, f"{long}\nb\ni")]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in lines.dedup_lines(_docs(spark, docs)).collect()}
+    assert got == {1: (docs[0][1], 0), 2: ("c\nd", 1), 3: (docs[2][1], 0), 4: ("g\nh", 2), 5: (docs[4][1], 0), 6: ("i", 2)}
+
+
+def test_line_runs_equal_brute_force(spark):
+    draw = random.Random(8)
+    pool = [" ".join(f"{n}w{k}" for k in range(size)) for n, size in enumerate([0, 1, 2, 6, 7, 12, 13, 30])]
+    rows = {i: [draw.choice(pool) for _ in range(draw.randint(1, 5))] for i in range(40)}
+    first, want = set(), {}
+    for i, own in rows.items():
+        gone = set()
+        for k in range(len(own)):
+            for size in (1, 2, 3):
+                part = tuple(own[k : k + size])
+                if len(part) == size and (size == 3 or len(" ".join(part).split()) >= 13):
+                    gone |= set(range(k, k + size)) if part in first else set()
+                    first.add(part)
+        want[i] = "\n".join(line for k, line in enumerate(own) if k not in gone)
+    docs = _docs(spark, [(i, "\n".join(own)) for i, own in rows.items()])
+    assert {r["doc_id"]: r["text"] for r in lines.dedup_lines(docs).collect()} == want
+
+
 @pytest.mark.parametrize("operator", [exact.exact_duplicates, substrings.dedup_substrings, simhash.near_duplicates, lines.dedup_lines])
 def test_empty_tables(spark, operator):
     assert operator(_docs(spark, [])).count() == 0
