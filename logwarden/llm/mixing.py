@@ -3,9 +3,10 @@
 Each source has a target number of words. A document first gets the whole copies that are
 certain (target / source size, rounded down). What is left of the target is filled by a
 sample: every document draws a random number u, and documents are taken in the order of
-odds(u) / odds(p), where p is the share of a further copy that is due. The sample ends where
-its words reach the target, which fixes its size in advance, unlike independent draws; the
-one document that comes closest to the remaining gap completes it.
+odds(u) / odds(p), where p is the share of a further copy that is due. A document larger than
+what is still missing is set aside and the sample goes on with those that fit, until none does.
+This fixes its size in advance, unlike independent draws; if one more document brings the
+source closer to its target than it is without, the closest one completes it.
 
 The order is never taken over a whole source at once. It is cut into ``SLICES`` slices, whose
 summed sizes tell where each slice begins, so that a source holding a third of the corpus is
@@ -54,6 +55,37 @@ def _odds(p: Column) -> Column:
     return p / (1 - p)
 
 
+def _fill(rows: DataFrame) -> DataFrame:
+    """``_key``, ``_slice``, ``_row`` of the documents that fill the ``_gap`` of their source.
+
+    Documents are taken in order, each if it fits into what those before it left. One pass takes
+    all up to the first that does not fit; the next one goes on with those that still do. As the
+    order is random, the gap shrinks by a large part with each pass, and so do the rows.
+    """
+    place = ["_key", "_slice"]
+    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(*place).orderBy("_rank", "_id", "_size", "_row").rowsBetween(Window.unboundedPreceding, 0)
+    fitting = (F.col("_size") > 0) & (F.col("_size") <= F.col("_gap"))
+    rest = rows.where(fitting).select(*place, "_rank", "_id", "_size", "_row", "_gap")
+    taken = rest.select(*place, "_row").limit(0)
+    while True:
+        slices = rest.groupBy(*place).agg(F.sum("_size").alias("_slice_size"))
+        starts = slices.select(*place, F.coalesce(F.sum("_slice_size").over(earlier), F.lit(0)).alias("_start"))
+        passed = (
+            rest.join(starts, place)
+            .withColumn("_reached", F.col("_start") + F.sum("_size").over(in_slice))
+            .drop("_start")
+            .checkpoint()
+        )
+        fits = F.col("_reached") <= F.col("_gap")
+        taken = taken.unionByName(passed.where(fits).select(*place, "_row"))
+        if passed.where(~fits).isEmpty():
+            return taken
+        reached = passed.groupBy(*place).agg(F.max(F.when(fits, F.col("_reached"))).alias("_reached"), F.max("_gap").alias("_gap"))
+        gaps = reached.select(*place, (F.col("_gap") - F.max("_reached").over(Window.partitionBy("_key"))).alias("_gap"))
+        rest = passed.where(~fits).drop("_gap", "_reached").join(gaps, place).where(fitting)
+
+
 def mix(
     docs: DataFrame,
     weights: Sequence[float],
@@ -81,7 +113,8 @@ def mix(
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("_size"),
         u.alias("_u"),
     ).withColumn("_slice", F.floor(F.col("_u") * SLICES).cast("int"))
-    rows = rows.checkpoint()
+    # Rows may share an id, so each has a number of its own.
+    rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
 
     slices = rows.groupBy("_key", "_source", "_slice").agg(F.sum("_size").alias("_slice_size"))
     sizes = slices.groupBy("_source").agg(F.sum("_slice_size").alias("_source_size"))
@@ -94,38 +127,31 @@ def mix(
     )
     # Within a source p is the same for all, so the order of u is that of the odds and slices
     # of u are slices of the order.
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        slices.withColumn("_start", F.coalesce(F.sum("_slice_size").over(earlier), F.lit(0)))
-        .join(targets, "_key")
+    due = (
+        slices.join(targets, "_key")
         .withColumn("_due", F.col("_target") - F.col("_whole") * F.col("_source_size"))
-        .select("_key", "_slice", "_start", "_source_size", "_target", "_whole", "_due")
+        .select("_key", "_slice", "_source_size", "_target", "_whole", "_due")
     )
     p = F.col("_due") / F.col("_source_size")
-    in_slice = Window.partitionBy("_key", "_slice").orderBy("_rank", "_id", "_size").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        rows.join(starts, ["_key", "_slice"])
-        .withColumn("_rank", F.when(F.col("_due") > 0, _odds(F.col("_u")) / _odds(p)))
-        .withColumn("_reached", F.col("_start") + F.sum("_size").over(in_slice))
-        .withColumn("_sampled", (F.col("_size") > 0) & (F.col("_reached") <= F.col("_due")))
-        .checkpoint()
-    )
-    reached = ranked.groupBy("_key", "_slice").agg(
-        F.max(F.when(F.col("_sampled"), F.col("_reached"))).alias("_reached"), F.max("_due").alias("_due")
+    ranked = rows.join(due, ["_key", "_slice"]).withColumn("_rank", F.when(F.col("_due") > 0, _odds(F.col("_u")) / _odds(p))).checkpoint()
+    taken = _fill(ranked.withColumn("_gap", F.col("_due"))).withColumn("_taken", F.lit(True))
+    sampled = (
+        ranked.join(taken, ["_key", "_slice", "_row"], "left").withColumn("_sampled", F.coalesce("_taken", F.lit(False))).drop("_taken").checkpoint()
     )
-    gaps = reached.select(
-        "_key", "_slice", (F.col("_due") - F.coalesce(F.max("_reached").over(Window.partitionBy("_key")), F.lit(0))).alias("_gap")
+    filled = sampled.groupBy("_key", "_slice").agg(
+        F.sum(F.when(F.col("_sampled"), F.col("_size")).otherwise(0)).alias("_filled"), F.max("_due").alias("_due")
     )
-    spare = ranked.where(~F.col("_sampled") & (F.col("_size") > 0)).join(gaps, ["_key", "_slice"])
+    gaps = filled.select("_key", "_slice", (F.col("_due") - F.sum("_filled").over(Window.partitionBy("_key"))).alias("_gap"))
+    spare = sampled.where(~F.col("_sampled") & (F.col("_size") > 0)).join(gaps, ["_key", "_slice"])
     miss = F.abs(F.col("_gap") - F.col("_size"))
     last = (
         spare.where(miss < F.col("_gap"))
         .groupBy("_key")
-        .agg(F.min(F.struct(miss.alias("miss"), "_slice", "_rank", "_id")).alias("_last"))
-        .select("_key", "_last._slice", F.col("_last._id").alias("_last_id"))
+        .agg(F.min(F.struct(miss.alias("miss"), "_slice", "_rank", "_id", "_row")).alias("_last"))
+        .select("_key", "_last._slice", F.col("_last._row").alias("_last_row"))
     )
-    final = ranked.join(last, ["_key", "_slice"], "left")
-    extra = F.col("_sampled") | F.coalesce(F.col("_last_id") == F.col("_id"), F.lit(False))
+    final = sampled.join(last, ["_key", "_slice"], "left")
+    extra = F.col("_sampled") | F.coalesce(F.col("_last_row") == F.col("_row"), F.lit(False))
     copies = F.when(F.col("_size") > 0, F.col("_whole") + extra.cast("bigint")).otherwise(0)
     return final.select(
         F.col("_id").alias(id_col),

@@ -53,6 +53,15 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.apply_mix(docs, mixed).count() == sum(r["copies"] for r in found)
 
 
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark):
+    draw = random.Random(6)
+    sizes = [draw.randint(5, 60) for _ in range(200)] + [5000]
+    docs = spark.createDataFrame([(i, "w " * size, "a") for i, size in enumerate(sizes)], "doc_id bigint, text string, source string")
+    for seed in range(4):
+        rows = mixing.mix(docs, (1,), 0.5, seed=seed).collect()
+        assert abs(sum(r["size"] * r["copies"] for r in rows) - rows[0]["target"]) < 60
+
+
 def test_url_rules(spark):
     urls = {
         "https://News.Example.org/es/1?x": "block",
