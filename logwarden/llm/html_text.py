@@ -92,6 +92,8 @@ def leaf_blocks(html: str, labels: list[tuple[int, bool]] | None = None) -> list
         if found[1]:
             close({tag})
             continue
+        if tag == "svg" and found[3].endswith("/"):
+            continue  # the only one of these that may close itself
         if tag in RAW or tag == "title":
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)

@@ -86,6 +86,9 @@ def test_page_text(spark):
     page = "<title>T</title><nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two.<p>Three <b>four</b>.</article><footer>&copy; X</footer>"
     assert html_text.main_text(page, field) == "A & B\nOne two.\nThree four."
     assert html_text.main_text(None, field) == ""
+    icon = page.replace("<p>Three", "<svg class='i'/><p>Three")
+    assert html_text.main_text(icon, field) == html_text.main_text(page, field)
+    assert html_text.main_text(icon.replace("/><p>Three", "><text>no</text></svg><p>Three"), field) == html_text.main_text(page, field)
 
 
 def test_toxicity_on_held_out_rows(spark):
