@@ -1,11 +1,9 @@
 """Exact duplicates by progressive refinement: length, then a prefix hash, then the full hash.
 
 Texts can only be equal if they agree in length and in the hash of their first characters.
-Each level counts its keys and lets only rows with a repeated key reach the next one, so
-the full text is hashed for possible copies alone. A level passes on which of ``BUCKETS``
-hash buckets hold more than one row: at most ``BUCKETS`` numbers, whatever the size of the
-corpus, which is why this table may be broadcast and no text is shuffled. A bucket shared by
-different keys only sends some rows to the next level for nothing.
+These two are counted together, in a shuffle that holds no texts, and the full text is hashed
+only where they repeat. The repeated pairs grow with the corpus, so Spark chooses how to bring
+them to the texts: they are broadcast while they are few, and joined in a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -15,28 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.spread import over_group
+from logwarden.llm.spread import join_group, over_group
+from logwarden.session import checkpoint_dir
 
-BUCKETS = 1 << 17
 PREFIX_CHARS = 256
 
 
-def _mark_repeated(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
-    """``rows`` with ``_open`` kept only where another open row may share the key."""
-    bucket = F.when(F.col("_open"), F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int"))
-    keyed = rows.withColumn("_bucket", bucket)
-    repeated = (
-        keyed.where(F.col("_bucket").isNotNull())
-        .groupBy("_bucket")
-        .count()
-        .where("count > 1")
-        .select("_bucket", F.lit(True).alias("_again"))
-    )
-    return (
-        keyed.join(F.broadcast(repeated), "_bucket", "left")
-        .withColumn("_open", F.coalesce("_again", F.lit(False)))
-        .drop("_bucket", "_again")
-    )
+def possible_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` (``_id``, ``_text`` and others) with ``_open``: true where another row agrees in length and prefix, else NULL."""
+    key = ["_length", "_prefix"]
+    keyed = rows.withColumns({"_length": F.octet_length("_text"), "_prefix": F.xxhash64(F.left(F.col("_text"), F.lit(PREFIX_CHARS)))})
+    repeated = keyed.groupBy(*key).count().where("count > 1").select(*key, F.lit(True).alias("_open"))
+    return join_group(keyed, repeated, key, ["_id"]).drop(*key)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
@@ -47,11 +35,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     id are all marked kept. An empty table gives an empty result.
     """
     columns = [F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text")]
-    rows = docs.select(*columns, *(F.col(c).alias(f"_carry_{i}") for i, c in enumerate(carry)), F.lit(True).alias("_open"))
-    length = F.octet_length("_text")
-    rows = _mark_repeated(rows, [length])
-    rows = _mark_repeated(rows, [length, F.left(F.col("_text"), F.lit(PREFIX_CHARS))])
-    hashed = rows.withColumn("_hash", F.when(F.col("_open"), F.sha2("_text", 256))).drop("_text", "_open")
+    rows = docs.select(*columns, *(F.col(c).alias(f"_carry_{i}") for i, c in enumerate(carry)))
+    hashed = possible_copies(rows).withColumn("_hash", F.when(F.col("_open"), F.sha2("_text", 256))).drop("_text", "_open")
+    # Read twice below; written once without texts, so that these are moved once at most.
+    checkpoint_dir(docs.sparkSession)
+    hashed = hashed.checkpoint()
     found = over_group(hashed, ["_hash"], ["_id"], {"_keep": (F.max, F.col("_id")), "_size": (F.sum, F.lit(1))})
     keep = F.when(F.col("_size").isNull(), F.col("_id")).otherwise(F.col("_keep"))
     return found.select(

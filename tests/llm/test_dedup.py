@@ -34,6 +34,12 @@ def test_exact_groups(spark, texts):
     assert got == want
 
 
+def test_only_possible_copies_are_hashed_in_full(spark):
+    rows = spark.range(300_000).selectExpr("id AS _id", "concat('t', lpad(id, 9, '0')) AS _text")
+    rows = rows.union(spark.createDataFrame([(300_000, "t000000007")], rows.schema))
+    assert sorted(r["_id"] for r in exact.possible_copies(rows).where("_open").collect()) == [7, 300_000]
+
+
 def test_repeated_windows_are_removed(spark, texts):
     words = {i: (t or "").split() for i, t in texts}
     first = {}
