@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import bpe, exact, fingerprints, html_text, lines, mixing, simhash, substrings, toxicity, url_filter
+from logwarden.llm import bpe, exact, filter_audit, fingerprints, html_text, lines, mixing, quality, ranked_search, simhash, substrings, toxicity, url_filter
 
 TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -82,3 +82,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without runs of lines that occurred earlier."""
     return lines.dedup_lines(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five simple filters remove from each source at every step of every order, good and toxic documents apart."""
+    failed = filter_audit.failed_filters(_table(spark, tables_dir, "documents"))
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    return filter_audit.audit_orders(failed.join(labels, "doc_id", "left"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Simple measures of every text and whether it resembles documents labelled as good and not toxic."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    weights = quality.gram_weights(docs, _table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0"))
+    scored = quality.score_quality(quality.text_measures(docs), weights)
+    kept = ~F.col("base_failed") & (F.col("quality_score") >= quality.LEAST_SCORE)
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return scored.select("doc_id", *measures, kept.alias("kept"), "quality_score")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
