@@ -528,9 +528,9 @@ def reset_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked findings of the threshold detectors on the stored logs, at their default windows.
 
-    The first run loads the tables of ``tables_dir`` into the store; later ones read what it holds.
+    The store is first filled with the tables of ``tables_dir`` as they are now.
     """
-    initialize_store(spark, tables_dir)
+    reset_store(spark, tables_dir)
     stored = store.read_store(spark, store_for(spark, tables_dir))
     found = report.alert_report(stored, as_of=evaluation_time(spark, TRIAGE_AS_OF))
     return report.write_report(found, output_location(spark, "alert_report", uuid.uuid4().hex))

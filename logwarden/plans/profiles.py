@@ -10,16 +10,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwarden.functions.predicates import is_successful_login
-from logwarden.sources import store
+from logwarden.session import checkpoint_dir
+from logwarden.sources.partitions import finish_replacement, read_partitions, replace_partitions
 
 PROFILES = "profiles"
-SCHEMA = "user_id bigint, kind string, value string, first_seen timestamp, last_seen timestamp"
+PART = "account_part"
+PARTS = 256
+STORED = T.StructType.fromDDL(f"user_id bigint, kind string, value string, first_seen timestamp, last_seen timestamp, {PART} int")
 
 
-def _merged(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id", "kind", "value").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+def _merged(rows: DataFrame, *also: str) -> DataFrame:
+    return rows.groupBy("user_id", "kind", "value", *also).agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
 def observed_values(auth: DataFrame, api: DataFrame) -> DataFrame:
@@ -35,22 +39,22 @@ def observed_values(auth: DataFrame, api: DataFrame) -> DataFrame:
 
 def read_profiles(spark: SparkSession, location: str) -> DataFrame:
     """The profile as of the last complete merge; empty before the first."""
-    commits = store.visible_commits(spark, location, PROFILES)
-    if not commits:
-        return spark.createDataFrame([], SCHEMA)
-    return spark.read.schema(SCHEMA).parquet(os.path.join(location, PROFILES, commits[-1]))
+    return read_partitions(spark, os.path.join(location, PROFILES), STORED).drop(PART)
 
 
 def merge_profiles(auth: DataFrame, api: DataFrame, location: str) -> DataFrame:
     """Merge a batch of both logs into the profile under ``location`` and return the result.
 
-    Batches may come in any order, late or twice. Readers see the old profile until
-    the new one is complete.
+    Batches may come in any order, late or twice. Accounts are spread over ``PARTS`` partitions,
+    and only those that the batch touches are rewritten. Readers see the old profile until the
+    new rows are complete.
     """
     spark = auth.sparkSession
-    merged = _merged(read_profiles(spark, location).unionByName(observed_values(auth, api)))
-    commit = store.new_commit_id()
-    path = os.path.join(location, PROFILES, commit)
-    merged.write.parquet(path)
-    store.commit(spark, location, [(commit, PROFILES, "replace", None, spark.read.schema(SCHEMA).parquet(path).count())])
+    path = os.path.join(location, PROFILES)
+    finish_replacement(spark, path, STORED, [PART])
+    checkpoint_dir(spark)
+    seen = observed_values(auth, api).withColumn(PART, F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).cast("int")).checkpoint()
+    touched = [r[0] for r in seen.select(PART).distinct().collect()]  # at most PARTS numbers
+    known = read_partitions(spark, path, STORED).where(F.col(PART).isin(touched))
+    replace_partitions(_merged(known.unionByName(seen), PART), path, [PART])
     return read_profiles(spark, location)

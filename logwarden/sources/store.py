@@ -1,49 +1,34 @@
-"""The security table store: typed tables with restart-safe writes.
+"""The stored security tables: plain Parquet tables, the logs partitioned by event date.
 
 Layout under the store location::
 
-    _commits/<id>/               append-only log, one row per (commit, table)
-    users/commit=<id>/           rows written by that commit
-    <log>/commit=<id>/event_date=<day>/   logs are laid out by UTC event date
-
-A write first puts its files under a fresh ``commit=<id>`` folder and then
-adds one commit-log folder naming that id for every table it touched.  Only
-committed ids are read, so a job that stops half way leaves nothing visible and
-can simply run again.  A ``replace`` commit hides every earlier commit of its
-table; ``append`` commits add to it.  Nothing is ever deleted: superseded files
-stay until an operator purges them.  Writers of different tables may run side by
-side; each table has one writer at a time.  Many small appends make reads list many
-commits; ``cluster_log_tables`` merges them into one.
+    users/
+    <log>/event_date=<day>/      ordered by time within each file
+    loads/                       names and times of completed loads
+
+Every write can simply be run again after a stop: first loads and resets replace whole tables,
+appends add only rows whose ids are not stored yet, and ``cluster_log_tables`` replaces
+partitions when their new content is complete. A store has one writer at a time per table.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.schemas import LOG_KEYS, SECURITY_TABLES, TIME_COLUMN, schema_of
+from logwarden.sources.partitions import finish_replacement, read_partitions, replace_partitions
 from logwarden.sources.tables import conform
 
-COMMITS = "_commits"
-
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType(), False),
-        T.StructField("commit_id", T.StringType(), False),
-        T.StructField("table", T.StringType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("batch", T.StringType(), True),
-        T.StructField("rows", T.LongType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-    ]
-)
+DATE = "event_date"
+FIRST_LOAD = "initial rows"
+LOADS = T.StructType([T.StructField("name", T.StringType()), T.StructField("loaded_at", T.TimestampType())])
 
 
 def is_log(table: str) -> bool:
@@ -51,164 +36,114 @@ def is_log(table: str) -> bool:
 
 
 def stored_schema(table: str) -> T.StructType:
-    """Declared columns plus the layout columns of the store."""
-    fields = list(schema_of(table).fields) + [T.StructField("commit", T.StringType(), True)]
-    if is_log(table):
-        fields.append(T.StructField("event_date", T.DateType(), True))
-    return T.StructType(fields)
-
-
-def commit_log(spark: SparkSession, location: str) -> DataFrame:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(location, COMMITS), recursiveFileLookup=True)
-    except AnalysisException:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
+    """Declared columns, all nullable as Parquet keeps them; logs also have ``event_date``."""
+    fields = [T.StructField(f.name, f.dataType, True) for f in schema_of(table).fields]
+    return T.StructType(fields + [T.StructField(DATE, T.DateType(), True)] * is_log(table))
 
 
-def _commit_rows(spark: SparkSession, location: str, table: str) -> list:
-    """Log rows of ``table`` since its content was last replaced, which they make up."""
-    log = commit_log(spark, location).where(F.col("table") == table)
-    start = log.where(F.col("kind").isin("replace", "reset")).agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_start"))
-    return log.join(F.broadcast(start), F.col("seq") >= F.col("_start")).orderBy("seq").collect()
+def _path(location: str, table: str) -> str:
+    return os.path.join(location, table)
 
 
-def store_exists(spark: SparkSession, location: str) -> bool:
-    return not commit_log(spark, location).isEmpty()
+def loads(spark: SparkSession, location: str) -> DataFrame:
+    """``name`` and ``loaded_at`` of every completed load since the store was last reset."""
+    return read_partitions(spark, _path(location, "loads"), LOADS)
 
 
-def visible_commits(spark: SparkSession, location: str, table: str) -> list[str]:
-    """Commit ids whose rows make up ``table`` now."""
-    return [r["commit_id"] for r in _commit_rows(spark, location, table)]
+def _is_loaded(spark: SparkSession, location: str, name: str) -> bool:
+    return not loads(spark, location).where(F.col("name") == name).isEmpty()
 
 
-def is_committed(spark: SparkSession, location: str, batch_name: str) -> bool:
-    """Whether a batch of that name was stored since the last reset."""
-    named = (F.col("batch") == batch_name) & (F.col("seq") > generation(spark, location))
-    return not commit_log(spark, location).where(named).isEmpty()
+def _record_load(spark: SparkSession, location: str, name: str | None, mode: str = "append") -> None:
+    rows = [] if name is None else [(name, datetime.now(timezone.utc))]
+    spark.createDataFrame(rows, LOADS).coalesce(1).write.mode(mode).parquet(_path(location, "loads"))
 
 
-def generation(spark: SparkSession, location: str) -> int:
-    """Number of the commit that last reset the store; 0 if none did."""
-    return commit_log(spark, location).where(F.col("kind") == "reset").agg(F.max("seq")).first()[0] or 0
+def read_stored(spark: SparkSession, location: str, table: str, with_dates: bool = False) -> DataFrame:
+    """The stored rows of ``table``; empty with the declared schema when there are none.
 
-
-def read_stored(
-    spark: SparkSession, location: str, table: str, with_layout: bool = False, with_dates: bool = False
-) -> DataFrame:
-    """The committed rows of ``table``; empty with the declared schema when there are none.
-
-    ``with_layout`` keeps the store's ``commit`` and ``event_date`` columns;
-    ``with_dates`` keeps only ``event_date`` on logs, which lets the detectors'
-    window filters skip whole date partitions.
+    ``with_dates`` keeps ``event_date`` on logs, which lets the detectors' window filters skip
+    whole partitions.
     """
-    ids = visible_commits(spark, location, table)
-    schema = stored_schema(table)
-    if not ids:
-        df = spark.createDataFrame([], schema)
-    else:
-        df = spark.read.schema(schema).parquet(os.path.join(location, table)).where(F.col("commit").isin(ids))
-    if with_layout:
-        return df
-    names = schema_of(table).names + (["event_date"] if with_dates and is_log(table) else [])
-    return df.select(*names)
+    stored = read_partitions(spark, _path(location, table), stored_schema(table))
+    return stored if with_dates else stored.select(*schema_of(table).names)
 
 
 def read_store(
     spark: SparkSession, location: str, tables=tuple(SECURITY_TABLES), with_dates: bool = True
 ) -> dict[str, DataFrame]:
     """The store's tables; logs keep ``event_date`` for partition pruning unless ``with_dates`` is off."""
-    return {t: read_stored(spark, location, t, with_dates=with_dates) for t in tables}
+    return {t: read_stored(spark, location, t, with_dates) for t in tables}
 
 
-def new_commit_id() -> str:
-    return uuid.uuid4().hex
-
-
-def laid_out(df: DataFrame, table: str) -> DataFrame:
-    """Rows in declared types; logs gain ``event_date`` and are ordered by time within each date."""
+def with_event_date(df: DataFrame, table: str) -> DataFrame:
+    """Rows in declared types; logs gain ``event_date``, the UTC date of their time."""
     df = conform(df, schema_of(table))
-    if not is_log(table):
-        return df
-    time_col = TIME_COLUMN[table]
-    return (
-        df.withColumn("event_date", F.to_date(time_col))
-        .repartitionByRange("event_date", time_col)
-        .sortWithinPartitions("event_date", time_col)
-    )
+    return df.withColumn(DATE, F.to_date(TIME_COLUMN[table])) if is_log(table) else df
 
 
-def write_files(df: DataFrame, location: str, table: str, commit_id: str) -> None:
-    """Write ``df`` under a fresh commit folder; invisible until committed."""
-    path = os.path.join(location, table, f"commit={commit_id}")
-    writer = laid_out(df, table).write.mode("errorifexists")
-    if is_log(table):
-        writer = writer.partitionBy("event_date")
-    writer.parquet(path)
-
-
-def count_written(spark: SparkSession, location: str, table: str, commit_id: str) -> int:
-    return (
-        spark.read.schema(stored_schema(table))
-        .parquet(os.path.join(location, table))
-        .where(F.col("commit") == commit_id)
-        .count()
-    )
+def _write(df: DataFrame, location: str, table: str, mode: str) -> None:
+    """Write rows of ``table``, logs in one partition per event date and ordered by time."""
+    rows = with_event_date(df, table)
+    if not is_log(table):
+        rows.write.mode(mode).parquet(_path(location, table))
+        return
+    order = [DATE, TIME_COLUMN[table]]
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(DATE).parquet(_path(location, table))
 
 
-def commit(spark: SparkSession, location: str, entries: list[tuple[str, str, str, str | None, int]]) -> None:
-    """Add one commit-log folder naming ``(commit_id, table, kind, batch, rows)`` entries."""
-    seq = (commit_log(spark, location).agg(F.max("seq")).first()[0] or 0) + 1
-    now = datetime.now(timezone.utc)
-    rows = [(seq, cid, table, kind, batch, int(n), now) for cid, table, kind, batch, n in entries]
-    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.parquet(
-        os.path.join(location, COMMITS, uuid.uuid4().hex)
-    )
+def _replace_all(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> dict[str, int]:
+    """Empty the store, then store ``tables``; returns the rows of each."""
+    _record_load(spark, location, None, "overwrite")
+    for table in SECURITY_TABLES:
+        if is_log(table):  # else a rearrangement that stopped half way would bring old rows back
+            finish_replacement(spark, _path(location, table), stored_schema(table), [DATE])
+        _write(tables[table], location, table, "overwrite")
+    _record_load(spark, location, FIRST_LOAD)
+    return stored_counts(spark, location, SECURITY_TABLES)
 
 
 def stored_counts(spark: SparkSession, location: str, tables) -> dict[str, int]:
-    """Rows of each table, summed from the commit log."""
-    return {t: sum(r["rows"] for r in _commit_rows(spark, location, t)) for t in tables}
-
-
-def _result(spark: SparkSession, rows, schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+    """Rows of each table, from the footers of its files."""
+    return {t: read_stored(spark, location, t).count() for t in tables}
 
 
 def initialize_store(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> DataFrame:
     """First start: create the four tables and store every initial row unchanged.
 
-    On a later start (any committed table exists) nothing is added, dropped or
-    changed.  Returns ``table, stored, loaded``.
+    On a later start nothing is added, dropped or changed; a first start that stopped half way
+    begins anew. Returns ``table, stored, loaded``.
     """
-    names = tuple(SECURITY_TABLES)
-    if store_exists(spark, location):
-        counts = stored_counts(spark, location, names)
-        return _result(spark, [(t, counts[t], 0) for t in names], "table string, stored bigint, loaded bigint")
-    entries = []
-    for table in names:
-        cid = new_commit_id()
-        write_files(tables[table], location, table, cid)
-        entries.append((cid, table, "replace", None, count_written(spark, location, table, cid)))
-    commit(spark, location, entries)
-    return _result(
-        spark, [(t, n, n) for _, t, _, _, n in entries], "table string, stored bigint, loaded bigint"
-    )
+    first = not _is_loaded(spark, location, FIRST_LOAD)
+    counts = _replace_all(spark, tables, location) if first else stored_counts(spark, location, SECURITY_TABLES)
+    rows = [(t, n, n if first else 0) for t, n in counts.items()]
+    return spark.createDataFrame(rows, "table string, stored bigint, loaded bigint")
 
 
 def reset_store(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> DataFrame:
-    """Replace whatever the store holds with the initial rows, as on a fresh first start.
+    """Remove everything stored and store the initial rows, as on a fresh first start.
 
-    Earlier files are hidden by the new ``reset`` commits, not deleted. Batch names and
-    stream progress from before the reset no longer count.
-    Returns ``table, stored``.
+    ``tables`` must not be read from the store itself. Names of batches and the progress of
+    streams from before the reset no longer count. Returns ``table, stored``.
     """
-    entries = []
-    for table in SECURITY_TABLES:
-        cid = new_commit_id()
-        write_files(tables[table], location, table, cid)
-        entries.append((cid, table, "reset", None, count_written(spark, location, table, cid)))
-    commit(spark, location, entries)
-    return _result(spark, [(t, n) for _, t, _, _, n in entries], "table string, stored bigint")
+    counts = _replace_all(spark, tables, location)
+    return spark.createDataFrame(list(counts.items()), "table string, stored bigint")
+
+
+def append_new_rows(spark: SparkSession, rows: DataFrame, location: str, table: str) -> None:
+    """Append the rows of a log whose ids are not stored yet, each id once.
+
+    Rows with equal ids are copies, so a stored copy has the same event date: only the ids of
+    those dates are read. After a stop, the rows that were already stored are left out.
+    """
+    key, path = LOG_KEYS[table], _path(location, table)
+    finish_replacement(spark, path, stored_schema(table), [DATE], [TIME_COLUMN[table]])
+    new = with_event_date(rows, table).dropDuplicates([key])
+    dates = [r[0] for r in new.select(DATE).distinct().collect()]  # one row per day of the batch
+    known = F.col(DATE).isin([d for d in dates if d is not None])
+    stored = read_partitions(spark, path, stored_schema(table)).where((known | F.col(DATE).isNull()) if None in dates else known)
+    _write(new.join(stored.select(key), key, "left_anti"), location, table, "append")
 
 
 def append_log_batch(
@@ -219,44 +154,18 @@ def append_log_batch(
 ) -> DataFrame:
     """Append one batch of log rows so that re-runs neither lose nor double rows.
 
-    A batch row is kept unless its id is already stored or appears earlier in
-    the batch (equal ids are the same row).  Stored ids are probed only for
-    the dates the batch touches, and the batch's own ids are semi-joined first,
-    so the stored side contributes just the matching ids.  A batch name already
-    committed adds nothing.  Returns ``table, appended, stored``.
+    A batch row is kept unless its id is already stored or appears earlier in the batch (equal
+    ids are the same row). A batch name that was completed before adds nothing.
+    Returns ``table, appended, stored``.
     """
     logs = [t for t in LOG_KEYS if t in batch]
-    if is_committed(spark, location, batch_name):
-        counts = stored_counts(spark, location, logs)
-        return _result(spark, [(t, 0, counts[t]) for t in logs], "table string, appended bigint, stored bigint")
-    entries = []
-    for table in logs:
-        key = LOG_KEYS[table]
-        rows = conform(batch[table], schema_of(table)).dropDuplicates([key])
-        stored = _stored_on_dates(spark, location, table, rows)
-        probe = rows.select(key).distinct()
-        seen = stored.select(key).join(probe, key, "left_semi")
-        fresh = rows.join(seen, key, "left_anti")
-        cid = new_commit_id()
-        write_files(fresh, location, table, cid)
-        entries.append((cid, table, "append", batch_name, count_written(spark, location, table, cid)))
-    commit(spark, location, entries)
-    counts = stored_counts(spark, location, logs)
-    return _result(
-        spark, [(t, n, counts[t]) for _, t, _, _, n in entries], "table string, appended bigint, stored bigint"
-    )
-
-
-def _stored_on_dates(spark: SparkSession, location: str, table: str, rows: DataFrame) -> DataFrame:
-    # Equal ids are equal rows, so a stored copy of a batch row sits in the same
-    # event-date partition; only the dates the batch spans are read.
-    dates = [r[0] for r in rows.select(F.to_date(TIME_COLUMN[table])).distinct().collect()]
-    stored = read_stored(spark, location, table, with_layout=True)
-    known = [d for d in dates if d is not None]
-    cond = F.col("event_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("event_date").isNull()
-    return stored.where(cond)
+    before = stored_counts(spark, location, logs)
+    if not _is_loaded(spark, location, batch_name):
+        for table in logs:
+            append_new_rows(spark, batch[table], location, table)
+        _record_load(spark, location, batch_name)
+    after = stored_counts(spark, location, logs)
+    return spark.createDataFrame([(t, after[t] - before[t], after[t]) for t in logs], "table string, appended bigint, stored bigint")
 
 
 def load_security_tables(
@@ -270,7 +179,8 @@ def load_security_tables(
 
     The checks are those of ``constraint_violations``; in append mode keys and
     emails are also checked against the stored rows, and references may point
-    at stored accounts.  Any violation refuses the whole batch.  Returns
+    at stored accounts.  Any violation refuses the whole batch.  An append that stops half way
+    leaves rows that a second run reports as repeated keys; ``append_log_batch`` goes on instead.  Returns
     ``table, written, violations``.
     """
     from logwarden.plans.integrity import CONSTRAINTS, constraint_violations
@@ -297,15 +207,17 @@ def load_security_tables(
     per_table = {r["table"]: r["violations"] for r in report.groupBy("table").agg(F.sum("violations").alias("violations")).collect()}
     violations = {t: int(per_table.get(t, 0)) + extra[t] for t in SECURITY_TABLES}
     if any(violations.values()):
-        return _result(spark, [(t, 0, violations[t]) for t in SECURITY_TABLES], "table string, written bigint, violations bigint")
-    kind = "replace" if mode == "overwrite" else "append"
-    entries = []
-    for table in SECURITY_TABLES:
-        cid = new_commit_id()
-        write_files(tables[table], location, table, cid)
-        entries.append((cid, table, kind, None, count_written(spark, location, table, cid)))
-    commit(spark, location, entries)
-    return _result(spark, [(t, n, 0) for _, t, _, _, n in entries], "table string, written bigint, violations bigint")
+        rows = [(t, 0, violations[t]) for t in SECURITY_TABLES]
+    elif mode == "overwrite":
+        rows = [(t, n, 0) for t, n in _replace_all(spark, tables, location).items()]
+    else:
+        before = stored_counts(spark, location, SECURITY_TABLES)
+        for table in SECURITY_TABLES:
+            if is_log(table):
+                finish_replacement(spark, _path(location, table), stored_schema(table), [DATE], [TIME_COLUMN[table]])
+            _write(tables[table], location, table, "append")
+        rows = [(t, n - before[t], 0) for t, n in stored_counts(spark, location, SECURITY_TABLES).items()]
+    return spark.createDataFrame(rows, "table string, written bigint, violations bigint")
 
 
 def _with_known_ids(batch_users: DataFrame, all_ids: DataFrame) -> DataFrame:
@@ -325,29 +237,19 @@ def _with_known_ids(batch_users: DataFrame, all_ids: DataFrame) -> DataFrame:
 
 
 def cluster_log_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Rewrite each stored log by event date, ordered by time, replacing it only when complete.
+    """Rewrite the partitions of each stored log in order of time and in files of even size.
 
-    Returns one row per log and event date: ``table, event_date, rows``.
+    Many small appends leave many small files. No row is added, dropped or changed, and readers
+    see the old files until the new ones are complete. Returns ``table, event_date, rows``.
     """
-    entries = []
-    for table in LOG_KEYS:
-        current = read_stored(spark, location, table)
-        cid = new_commit_id()
-        write_files(current, location, table, cid)
-        entries.append((cid, table, "replace", None, count_written(spark, location, table, cid)))
-    commit(spark, location, entries)
     parts = []
     for table in LOG_KEYS:
-        stored = read_stored(spark, location, table, with_layout=True)
-        parts.append(
-            stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(table).alias("table"), "event_date", "rows"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        path, order = _path(location, table), [TIME_COLUMN[table]]
+        finish_replacement(spark, path, stored_schema(table), [DATE], order)  # before the table is listed
+        stored = read_partitions(spark, path, stored_schema(table))
+        replace_partitions(stored.repartitionByRange(DATE, *order), path, [DATE], order)
+        parts.append(read_partitions(spark, path, stored_schema(table)).groupBy(F.lit(table).alias("table"), DATE).agg(F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Rows of each security table, as stored after a reset from those tables.

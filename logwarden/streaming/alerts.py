@@ -94,10 +94,7 @@ def start_alert_sink(
 
 def final_alerts(spark: SparkSession, out_dir: str, keys: Sequence[str], schema) -> DataFrame:
     """The latest report of every window and key written to the sink so far."""
-    rows = read_batches(spark, out_dir)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return latest_per_key(rows, ["window_start", *keys])
+    return latest_per_key(read_batches(spark, out_dir, schema), ["window_start", *keys])
 
 
 def run_to_sink(alerts: DataFrame, out_dir: str, keys: Sequence[str]) -> DataFrame:

@@ -69,7 +69,4 @@ def stream_new_login_ips(spark: SparkSession, source_dir: str, out_dir: str) ->
         .start()
     )
     query.awaitTermination()
-    rows = read_batches(spark, out_dir)
-    if rows is None:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return rows.drop("batch_id")
+    return read_batches(spark, out_dir, alerts.schema).drop("batch_id")

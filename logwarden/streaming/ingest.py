@@ -1,12 +1,10 @@
-"""Continuous ingest of the three logs into the table store.
+"""Continuous ingest of the three logs into the stored tables.
 
-Each log is a file stream read with its declared schema.  Every micro-batch is
-appended with ``store.append_log_batch`` under a batch name made of the log and
-the micro-batch id: ids already stored (or repeated within the batch) are
-dropped, rows land partitioned by event date, and a micro-batch that Spark
-replays after a restart finds its name committed and adds nothing.  No row is
-dropped for being late: duplicates are found against the store, not against
-watermark-bounded state.
+Each log is a file stream read with its declared schema.  Every micro-batch appends the rows
+whose ids are not stored yet, in one partition per event date, so a micro-batch that Spark
+replays after a restart adds nothing twice.  No row is dropped for being late: copies are found
+in the stored partitions, not in watermark-bounded state.  Every micro-batch adds files;
+``store.cluster_log_tables`` merges them.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.schemas import LOG_KEYS
@@ -24,7 +23,7 @@ from logwarden.streaming.alerts import log_stream
 
 def _append(location: str, table: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        store.append_log_batch(batch.sparkSession, {table: batch}, location, f"stream:{table}:{batch_id}")
+        store.append_new_rows(batch.sparkSession, batch, location, table)
 
     return run
 
@@ -40,16 +39,17 @@ def start_ingest(
 
     With ``processing_time`` the queries keep running; without it each one
     processes the files available and stops.  Appends of different logs touch
-    different tables and commits, so the queries run side by side.
+    different tables, so the queries run side by side.
     """
     queries = []
-    start = store.generation(spark, location)  # a reset store is filled from the beginning
+    first = store.loads(spark, location).agg(F.unix_micros(F.min("loaded_at"))).first()[0]
+    start = str(first or 0)  # a store that was reset is filled from the beginning
     for table, source in sources.items():
         if table not in LOG_KEYS:
             raise ValueError(f"{table!r} is not a log")
         writer = (
             log_stream(spark, source, table, files_per_trigger)
-            .writeStream.option("checkpointLocation", os.path.join(location, "_streams", str(start), table))
+            .writeStream.option("checkpointLocation", os.path.join(location, "streams", start, table))
             .foreachBatch(_append(location, table))
         )
         writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

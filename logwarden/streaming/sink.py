@@ -1,62 +1,31 @@
-"""An idempotent ``foreachBatch`` sink for alert streams.
+"""A ``foreachBatch`` sink that holds every micro-batch exactly once.
 
-Each micro-batch is written to a fresh ``attempt=<id>`` folder and then a
-marker naming that attempt is written under ``_batches/batch_id=<n>``.  A batch
-that Spark replays after a restart finds its marker and writes nothing, and an
-attempt that stopped before its marker is never read.  Readers see only
-attempts named by markers, so the sink holds every batch exactly once without
-deleting anything.
+Each batch is one partition, ``batch_id=<n>``. A batch that Spark replays after a restart
+overwrites its own partition and no other.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-MARKERS = "_batches"
-DATA = "data"
-
-
-def _marker(out_dir: str, batch_id: int) -> str:
-    return os.path.join(out_dir, MARKERS, f"batch_id={batch_id}")
+from logwarden.sources.partitions import read_partitions
 
-
-def _committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
-    try:
-        spark.read.parquet(_marker(out_dir, batch_id)).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+DATA = "data"
 
 
 def write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write one micro-batch once, whatever the number of attempts."""
-    spark = batch.sparkSession
-    if _committed(spark, out_dir, batch_id):
-        return
-    attempt = uuid.uuid4().hex
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(
-        os.path.join(out_dir, DATA, f"attempt={attempt}")
-    )
-    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(_marker(out_dir, batch_id))
+    """Write one micro-batch over whatever an earlier attempt at it left."""
+    batch.write.mode("overwrite").parquet(os.path.join(out_dir, DATA, f"batch_id={batch_id}"))
 
 
-def read_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Every committed row with its ``batch_id``; None when nothing is committed."""
-    try:
-        markers = spark.read.parquet(os.path.join(out_dir, MARKERS))
-    except AnalysisException:
-        return None
-    attempts = [r["attempt"] for r in markers.select("attempt").distinct().collect()]
-    try:
-        data = spark.read.parquet(os.path.join(out_dir, DATA))
-    except AnalysisException:
-        return None
-    return data.where(F.col("attempt").isin(attempts)).drop("attempt")
+def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """Every row written so far, with its ``batch_id``; ``schema`` is that of the stream."""
+    fields = [T.StructField(f.name, f.dataType, True) for f in schema.fields]
+    return read_partitions(spark, os.path.join(out_dir, DATA), T.StructType(fields + [T.StructField("batch_id", T.LongType(), True)]))
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:

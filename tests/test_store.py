@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from logwarden.schemas import LOG_KEYS, SECURITY_TABLES
-from logwarden.sources import store
+from logwarden.sources import partitions, store
 from logwarden.sources.tables import load_tables
 from tests import builders as b
 from tests.builders import T0, at
@@ -52,9 +52,8 @@ def test_append_is_idempotent_and_survives_a_stop(spark, small_dir):
     logs = load_tables(spark, small_dir, tuple(LOG_KEYS))
     mid = at(0)
     store.append_log_batch(spark, {t: df.where(F.col("event_time") < F.lit(mid)) for t, df in logs.items()}, loc, "b0")
-    # A run that stopped after writing files but before committing leaves
-    # uncommitted files behind; they must stay invisible.
-    store.write_files(logs["auth_events"], loc, "auth_events", store.new_commit_id())
+    # A run that stopped after one log was stored in part; the batch name is not recorded yet.
+    store.append_new_rows(spark, logs["auth_events"].where("event_id % 3 = 0"), loc, "auth_events")
     first = {r["table"]: r for r in store.append_log_batch(spark, logs, loc, "b1").collect()}
     again = {r["table"]: r for r in store.append_log_batch(spark, logs, loc, "b1").collect()}
     for t, key in LOG_KEYS.items():
@@ -73,10 +72,37 @@ def test_cluster_keeps_rows_and_partitions_by_date(spark, small_dir):
     for t in LOG_KEYS:
         assert report.where(F.col("table") == t).agg(F.sum("rows")).first()[0] == tables[t].count()
         assert _multiset(store.read_stored(spark, loc, t)) == _multiset(tables[t])
-        laid = store.read_stored(spark, loc, t, with_layout=True)
+        laid = store.read_stored(spark, loc, t, with_dates=True)
         assert laid.where(~F.col("event_date").eqNullSafe(F.to_date("event_time"))).count() == 0
 
 
+def test_a_stopped_replacement_is_finished_by_the_next_writer(spark, monkeypatch):
+    loc = _fresh()
+    rows = b.auth(spark, b.failures(1, 1, "ip", 3) + b.failures(10, 1, "ip", 2, minutes=3 * 1440))
+    store.append_log_batch(spark, {"auth_events": rows}, loc, "b0")
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "finish_replacement", lambda *args: None)  # stops before the swap
+        changed = store.read_stored(spark, loc, "auth_events", with_dates=True).where("event_id < 10").withColumn("ip_address", F.lit("new"))
+        partitions.replace_partitions(changed, os.path.join(loc, "auth_events"), ["event_date"])
+    read = lambda: sorted((r["event_id"], r["ip_address"]) for r in store.read_stored(spark, loc, "auth_events").collect())
+    assert read() == [(1, "ip"), (2, "ip"), (3, "ip"), (10, "ip"), (11, "ip")]
+    store.append_log_batch(spark, {"auth_events": b.auth(spark, b.failures(3, 1, "ip", 2))}, loc, "b1")
+    want = [(1, "new"), (2, "new"), (3, "new"), (4, "ip"), (10, "ip"), (11, "ip")]
+    assert read() == want
+    store.cluster_log_tables(spark, loc)
+    assert read() == want
+
+
+def test_reset_removes_old_files(spark):
+    loc = _fresh()
+    tables = {"users": b.users(spark, []), "auth_events": b.auth(spark, b.failures(1, 1, "ip", 3)), "api_requests": b.api(spark, []), "audit_log": b.audit(spark, [])}
+    store.initialize_store(spark, tables, loc)
+    store.cluster_log_tables(spark, loc)
+    store.reset_store(spark, {**tables, "auth_events": b.auth(spark, [])}, loc)
+    assert spark.read.parquet(os.path.join(loc, "loads")).count() == 1
+    assert not [f for f in os.listdir(os.path.join(loc, "auth_events")) if f.startswith("event_date")]
+
+
 def test_load_refuses_dirty_batch_and_writes_clean_one(spark):
     loc = _fresh()
     users = spark.createDataFrame([(1, "a@t")], "user_id long, email string")

@@ -101,7 +101,7 @@ def test_ingest_stores_each_id_once_with_event_date(spark, small_dir):
     for t, df in logs.items():
         key = ID_COLUMN[t]
         assert got[t] == again[t] == df.select(key).distinct().count()
-        stored = store.read_stored(spark, location, t, with_layout=True)
+        stored = store.read_stored(spark, location, t, with_dates=True)
         assert stored.count() == got[t]
         assert stored.where(~F.col("event_date").eqNullSafe(F.to_date("event_time"))).count() == 0
 
@@ -111,7 +111,8 @@ def test_continuous_alert_sink(spark, auth):
     src = _stage(spark, auth, "auth_events", root, chunks=range(2), redeliver=False)
     out = os.path.join(root, "out")
     stream = alerts.log_stream(spark, src, "auth_events")
-    query = alerts.start_alert_sink(alerts.brute_force_alerts(stream, min_failures=2), out, processing_time="1 second")
+    found = alerts.brute_force_alerts(stream, min_failures=2)
+    query = alerts.start_alert_sink(found, out, processing_time="1 second")
     try:
         query.processAllAvailable()
         _stage(spark, auth, "auth_events", root, chunks=range(2, CHUNKS), redeliver=False)
@@ -119,7 +120,7 @@ def test_continuous_alert_sink(spark, auth):
     finally:
         query.stop()
     keys = ["user_id", "ip_address"]
-    live = alerts.final_alerts(spark, out, keys, None)
+    live = alerts.final_alerts(spark, out, keys, found.schema)
     whole_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     whole = _stage(spark, auth, "auth_events", whole_root, redeliver=False)
     once = alerts.stream_brute_force_logins(spark, whole, os.path.join(whole_root, "out"), min_failures=2)
