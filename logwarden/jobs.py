@@ -258,16 +258,13 @@ REFERENCE_SQL = {
     "brute_force_logins": (credential.BRUTE_FORCE_LOGINS_SQL, credential.brute_force_logins),
     "credential_stuffing": (credential.CREDENTIAL_STUFFING_SQL, credential.credential_stuffing),
     "failed_logins_by_ip": (credential.FAILED_LOGINS_BY_IP_SQL, credential.failed_logins_by_ip),
-    "failed_logins_by_user": (credential.FAILED_LOGINS_BY_USER_SQL, credential.failed_logins_by_user),
     "password_spraying": (credential.PASSWORD_SPRAYING_SQL, credential.password_spraying),
     "password_reset_bursts": (credential.PASSWORD_RESET_BURSTS_SQL, credential.password_reset_bursts),
     "multi_ip_logins": (takeover.MULTI_IP_LOGINS_SQL, takeover.multi_ip_logins),
-    "ip_churn": (takeover.IP_CHURN_SQL, takeover.ip_churn),
     "new_user_agents": (takeover.NEW_USER_AGENTS_SQL, takeover.new_user_agents),
     "new_login_ips": (takeover.NEW_LOGIN_IPS_SQL, takeover.new_login_ips),
     "new_endpoints": (takeover.NEW_ENDPOINTS_SQL, takeover.new_endpoints),
     "logins_with_denials": (takeover.LOGINS_WITH_DENIALS_SQL, takeover.logins_with_denials),
-    "inactive_user_activity": (takeover.INACTIVE_USER_ACTIVITY_SQL, takeover.inactive_user_activity),
     "inactive_user_logins": (takeover.INACTIVE_USER_LOGINS_SQL, takeover.inactive_user_logins),
     "takeover_after_guessing": (takeover.TAKEOVER_AFTER_GUESSING_SQL, takeover.takeover_after_guessing),
     "new_device_and_ip_logins": (takeover.NEW_DEVICE_AND_IP_LOGINS_SQL, takeover.new_device_and_ip_logins),
@@ -275,7 +272,6 @@ REFERENCE_SQL = {
     "hourly_denials": (api_abuse.HOURLY_DENIALS_SQL, api_abuse.hourly_denials),
     "request_floods": (api_abuse.REQUEST_FLOODS_SQL, api_abuse.request_floods),
     "request_rate_by_ip": (api_abuse.REQUEST_RATE_BY_IP_SQL, api_abuse.request_rate_by_ip),
-    "request_rate_by_user": (api_abuse.REQUEST_RATE_BY_USER_SQL, api_abuse.request_rate_by_user),
     "hot_endpoints": (api_abuse.HOT_ENDPOINTS_SQL, api_abuse.hot_endpoints),
     "denials_by_ip": (api_abuse.DENIALS_BY_IP_SQL, api_abuse.denials_by_ip),
     "server_errors_by_endpoint": (api_abuse.SERVER_ERRORS_BY_ENDPOINT_SQL, api_abuse.server_errors_by_endpoint),
@@ -283,12 +279,9 @@ REFERENCE_SQL = {
     "latency_outliers": (api_abuse.LATENCY_OUTLIERS_SQL, api_abuse.latency_outliers),
     "denial_spikes": (api_abuse.DENIAL_SPIKES_SQL, api_abuse.denial_spikes),
     "privileged_actions": (audit.PRIVILEGED_ACTIONS_SQL, audit.privileged_actions),
-    "critical_actions": (audit.CRITICAL_ACTIONS_SQL, audit.critical_actions),
-    "audit_bursts": (audit.AUDIT_BURSTS_SQL, audit.audit_bursts),
     "unaudited_transactions": (audit.UNAUDITED_TRANSACTIONS_SQL, audit.unaudited_transactions),
     "audit_id_gaps": (audit.AUDIT_ID_GAPS_SQL, audit.audit_id_gaps),
     "audit_coverage_daily": (audit.AUDIT_COVERAGE_DAILY_SQL, audit.audit_coverage_daily),
-    "critical_actions_after_new_ip": (audit.CRITICAL_ACTIONS_AFTER_NEW_IP_SQL, audit.critical_actions_after_new_ip),
     "login_hour_outliers": (behaviour.LOGIN_HOUR_OUTLIERS_SQL, behaviour.login_hour_outliers),
     "attack_episodes": (episodes.ATTACK_EPISODES_SQL, episodes.attack_episodes),
     "linked_accounts_by_ip": (behaviour.LINKED_ACCOUNTS_BY_IP_SQL, behaviour.linked_accounts_by_ip),
@@ -349,8 +342,6 @@ def job_sql(name: str, as_of: datetime | None = None, review: bool = True) -> st
     if name in SUMMARY_SQL:
         detectors, builder = SUMMARY_SQL[name]
         return builder({d: job_sql(d, as_of or TRIAGE_AS_OF, review=False) for d in detectors})
-    if name in PACK_SQL:
-        return packs.findings_sql({d: job_sql(d, as_of) for d in PACK_SQL[name]})
     if name not in REFERENCE_SQL:
         return None
     template, detector = REFERENCE_SQL[name]
@@ -487,16 +478,8 @@ def backfill_daily_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packs.backfill_daily_findings(spark, _load(spark, tables_dir), first, last, out)
 
 
-
-
-PACK_SQL = {
-    "run_check_pack": tuple(packs.CHECK_PACK),
-    "run_anomaly_pack": tuple(packs.ANOMALY_PACK),
-}
-
 SUMMARY_SQL = {
     "ip_threat_summary": (triage.IP_DETECTORS, triage.ip_threat_summary_sql),
-    "user_risk_summary": (triage.USER_DETECTORS, triage.user_risk_summary_sql),
 }
 
 

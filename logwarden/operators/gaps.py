@@ -1,9 +1,9 @@
 """Missing runs in an integer sequence, without a single-partition window.
 
-A window over all ids in order would run in one task.  Instead ids are cut into
-fixed-width buckets: gaps inside a bucket come from ``lead`` within the bucket,
-and gaps that cross buckets come from a table holding one (min, max) row per
-non-empty bucket, the only rows that see a global order.
+A window over all ids in order would run in one task.  Instead ids are cut into ranges that
+hold about as many ids each, however sparse they are: gaps inside a range come from ``lead``
+within the range, and gaps between ranges come from a table with one (min, max) row per range,
+the only rows that see a global order.
 """
 
 from __future__ import annotations
@@ -11,32 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET = 1 << 16
+from logwarden.session import checkpoint_dir
 
 
-def sequence_gaps(df: DataFrame, id_col: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+def sequence_gaps(df: DataFrame, id_col: str, ranges: int | None = None) -> DataFrame:
     """Inclusive ``(gap_start, gap_end)`` ranges missing between present ids.
 
     Repeated ids count once; NULL ids are ignored; nothing is reported below the
-    smallest id or above the largest.
+    smallest id or above the largest. Spark chooses the number of ``ranges`` unless it is given.
     """
-    if bucket_size < 1:
-        raise ValueError("bucket_size must be positive")
-    ids = (
-        df.select(F.col(id_col).cast("bigint").alias("id"))
-        .where(F.col("id").isNotNull())
-        .withColumn("bucket", F.floor(F.col("id") / F.lit(bucket_size)))
-        .distinct()
-    )
-    in_bucket = Window.partitionBy("bucket").orderBy("id")
+    checkpoint_dir(df.sparkSession)
+    ids = df.select(F.col(id_col).cast("bigint").alias("id")).dropna().distinct()
+    # Read twice below; written once, so that both readings see the same ranges.
+    dealt = ids.repartitionByRange(ranges, "id") if ranges else ids.repartitionByRange("id")
+    dealt = dealt.withColumn("range", F.spark_partition_id()).checkpoint()
     inner = (
-        ids.withColumn("next_id", F.lead("id").over(in_bucket))
+        dealt.withColumn("next_id", F.lead("id").over(Window.partitionBy("range").orderBy("id")))
         .where(F.col("next_id") > F.col("id") + 1)
         .select((F.col("id") + 1).alias("gap_start"), (F.col("next_id") - 1).alias("gap_end"))
     )
-    bounds = ids.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    bounds = dealt.groupBy("range").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
     across = (
-        bounds.withColumn("next_lo", F.lead("lo").over(Window.orderBy("bucket")))
+        bounds.withColumn("next_lo", F.lead("lo").over(Window.orderBy("lo")))
         .where(F.col("next_lo") > F.col("hi") + 1)
         .select((F.col("hi") + 1).alias("gap_start"), (F.col("next_lo") - 1).alias("gap_end"))
     )

@@ -22,7 +22,9 @@ PERCENTILE_ACCURACY = 1000
 
 
 def _distinct_estimate(col: str) -> F.Column:
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), SKETCH_LG_K)).cast("double")
+    # A sketch skips the empty text, which is a value like any other here.
+    value = F.concat(F.lit("="), F.col(col).cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_LG_K)).cast("double")
 
 
 def approx_distinct_ips_per_user_daily(auth: DataFrame) -> DataFrame:

@@ -122,12 +122,6 @@ def run_anomaly_pack(spark, tables: Tables, as_of: datetime, out_dir: str, overr
     return run_pack(spark, ANOMALY_PACK, tables, as_of, out_dir, overrides)
 
 
-def findings_sql(statements: Mapping[str, str]) -> str:
-    """Reference statement of a pack summary: the row count of each member's statement."""
-    parts = [f"SELECT '{name}' AS detector, COUNT(*) AS findings FROM ({sql})" for name, sql in statements.items()]
-    return "\nUNION ALL\n".join(parts)
-
-
 _TIME_COLUMNS = {"auth_events": "event_time", "api_requests": "event_time", "audit_log": "event_time", "transactions": "created_at"}
 
 

@@ -10,16 +10,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logwarden.functions.predicates import is_successful_login
+from logwarden.schemas import columns
 from logwarden.session import checkpoint_dir
 from logwarden.sources.partitions import finish_replacement, read_partitions, replace_partitions
 
 PROFILES = "profiles"
 PART = "account_part"
 PARTS = 256
-STORED = T.StructType.fromDDL(f"user_id bigint, kind string, value string, first_seen timestamp, last_seen timestamp, {PART} int")
+STORED = columns(user_id="long", kind="string", value="string", first_seen="timestamp", last_seen="timestamp", **{PART: "integer"})
 
 
 def _merged(rows: DataFrame, *also: str) -> DataFrame:

@@ -107,14 +107,3 @@ def ip_threat_summary_sql(statements: Mapping[str, str]) -> str:
 SELECT ip_address, list_sort(list(DISTINCT detector)) AS detectors, COUNT(DISTINCT detector)::INT AS detector_count
 FROM ({_union_sql(statements, 'ip_address')}) GROUP BY ip_address
 """
-
-
-def user_risk_summary_sql(statements: Mapping[str, str]) -> str:
-    """Reference statement over the account-level detectors' own statements."""
-    return f"""
-WITH f AS (
-  SELECT user_id, list_sort(list(DISTINCT detector)) AS detectors, COUNT(DISTINCT detector)::INT AS detector_count
-  FROM ({_union_sql(statements, 'user_id')}) GROUP BY user_id
-)
-SELECT f.user_id, u.email, f.detectors, f.detector_count FROM f LEFT JOIN users u ON u.user_id = f.user_id
-"""

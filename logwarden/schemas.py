@@ -109,3 +109,11 @@ def schema_of(name: str) -> T.StructType:
         return ALL_TABLES[name]
     except KeyError:
         raise ValueError(f"unknown table {name!r}; expected one of {sorted(ALL_TABLES)}") from None
+
+
+def columns(**types: str) -> T.StructType:
+    """A schema of nullable columns, each with the name of a simple type (``long``, ``string``, ``timestamp``, ...)."""
+    schema = T.StructType()
+    for name, kind in types.items():
+        schema.add(name, kind)
+    return schema

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwarden.schemas import LOG_KEYS, SECURITY_TABLES, TIME_COLUMN, schema_of
+from logwarden.schemas import LOG_KEYS, SECURITY_TABLES, TIME_COLUMN, columns, schema_of
 from logwarden.sources.partitions import finish_replacement, read_partitions, replace_partitions
 from logwarden.sources.tables import conform
 
 DATE = "event_date"
 FIRST_LOAD = "initial rows"
-LOADS = T.StructType([T.StructField("name", T.StringType()), T.StructField("loaded_at", T.TimestampType())])
+LOADS = columns(name="string", loaded_at="timestamp")
 
 
 def is_log(table: str) -> bool:

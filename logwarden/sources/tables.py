@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     """Read table ``name`` from ``path`` with its declared schema.
 
     Parquet keeps predicate pushdown and column pruning; CSV expects a header
-    row, JSON one object per line.
+    row, JSON one object per line.  In both, a value of another type is an error.
     """
     schema = schema_of(name)
     if fmt == "parquet":
@@ -49,7 +49,9 @@ def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
         # Columns are found by name, whatever their order; a value of the wrong type is an error.
         return conform(spark.read.option("header", "true").csv(path), schema)
     if fmt == "json":
-        return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+        # Values are read as text first: the parser would turn one of another type into NULL, the cast fails.
+        text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+        return conform(spark.read.schema(text).option("mode", "FAILFAST").json(path), schema)
     raise ValueError(f"unsupported format {fmt!r}; expected one of {SUPPORTED_FORMATS}")
 
 

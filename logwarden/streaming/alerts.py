@@ -19,19 +19,23 @@ the ``stream_*`` functions do a catch-up run over a folder of files.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from logwarden.functions.predicates import count_where, is_failed_login, is_login, is_server_error
-from logwarden.schemas import LOG_KEYS, schema_of
-from logwarden.streaming.sink import latest_per_key, read_batches, write_batch
+from logwarden.schemas import LOG_KEYS, columns, schema_of
+from logwarden.streaming.sink import latest_per_key, read_batches, write_batch, write_with_alerts
 
 LATENESS = "3 days"
 
+SPRAYING = columns(window_start="timestamp", window_end="timestamp", ip_address="string", failed_logins="long", distinct_users="long")
+STUFFING = columns(window_start="timestamp", window_end="timestamp", ip_address="string", targeted_users="long", attempts="long")
+
 
 def log_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
     """Files of one log as a stream, read with the declared schema, oldest file first."""
@@ -74,6 +78,12 @@ def windowed_counts(
     )
 
 
+def _start(stream: DataFrame, out_dir: str, write: Callable[[DataFrame, int], None], processing_time: str | None, mode: str) -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).foreachBatch(write)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_alert_sink(
     alerts: DataFrame, out_dir: str, processing_time: str | None = None, mode: str = "update"
 ) -> StreamingQuery:
@@ -83,13 +93,24 @@ def start_alert_sink(
     and reports every interval; without it, it processes what is available and
     stops.  Progress and state live in ``out_dir/_checkpoint``.
     """
-    writer = (
-        alerts.writeStream.outputMode(mode)
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, out_dir))
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(alerts, out_dir, lambda batch, batch_id: write_batch(batch, batch_id, out_dir), processing_time, mode)
+
+
+def start_derived_alert_sink(
+    counts: DataFrame,
+    out_dir: str,
+    keys: Sequence[str],
+    alerts_of: Callable[[DataFrame, DataFrame], DataFrame],
+    processing_time: str | None = None,
+    before: timedelta = timedelta(0),
+    after: timedelta = timedelta(0),
+) -> StreamingQuery:
+    """Like ``start_alert_sink``, for alerts that each batch derives from a stream of counts per window and ``keys``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_with_alerts(batch, batch_id, out_dir, list(keys), alerts_of, before, after)
+
+    return _start(counts, out_dir, write, processing_time, "update")
 
 
 def final_alerts(spark: SparkSession, out_dir: str, keys: Sequence[str], schema) -> DataFrame:
@@ -127,25 +148,28 @@ def logins_by_account(logins: DataFrame, kind: Column, *, width: timedelta = tim
     """Login rows of ``kind`` per window, address and account.
 
     One small state row per account keeps an address that meets very many accounts spread over
-    all tasks. ``spraying_addresses`` and ``stuffing_addresses`` turn the counts in the sink into alerts.
+    all tasks. ``spraying_addresses`` and ``stuffing_addresses`` turn the counts into alerts.
     """
     rows = deduplicated(logins, "auth_events", kind)
     return windowed_counts(rows, width, ["ip_address", "user_id"], [F.count(F.lit(1)).alias("logins")], None)
 
 
-def spraying_addresses(counts: DataFrame, *, min_users: int = 5, min_failures: int = 15) -> DataFrame:
+def _of_changed_addresses(changed: DataFrame, counts: DataFrame, *aggs: Column) -> DataFrame:
+    """``aggs`` over the accounts of every window and address that has a changed count."""
+    touched = changed.select(F.col("window_start").alias("_start"), F.col("ip_address").alias("_ip")).distinct()
+    same = (F.col("window_start") == F.col("_start")) & F.col("ip_address").eqNullSafe(F.col("_ip"))
+    return counts.join(touched, same, "left_semi").groupBy("window_start", "window_end", "ip_address").agg(*aggs)
+
+
+def spraying_addresses(changed: DataFrame, counts: DataFrame, *, min_users: int = 5, min_failures: int = 15) -> DataFrame:
     """Addresses whose failed logins in a window are numerous and hit many accounts."""
-    found = counts.groupBy("window_start", "window_end", "ip_address").agg(
-        F.sum("logins").alias("failed_logins"), F.count("user_id").alias("distinct_users")
-    )
+    found = _of_changed_addresses(changed, counts, F.sum("logins").alias("failed_logins"), F.count("user_id").alias("distinct_users"))
     return found.where((F.col("distinct_users") >= min_users) & (F.col("failed_logins") >= min_failures))
 
 
-def stuffing_addresses(counts: DataFrame, *, min_users: int = 10) -> DataFrame:
+def stuffing_addresses(changed: DataFrame, counts: DataFrame, *, min_users: int = 10) -> DataFrame:
     """Addresses that attempt logins to many accounts in a window, whatever the outcome."""
-    found = counts.groupBy("window_start", "window_end", "ip_address").agg(
-        F.count("user_id").alias("targeted_users"), F.sum("logins").alias("attempts")
-    )
+    found = _of_changed_addresses(changed, counts, F.count("user_id").alias("targeted_users"), F.sum("logins").alias("attempts"))
     return found.where(F.col("targeted_users") >= min_users)
 
 
@@ -198,12 +222,14 @@ def stream_brute_force_logins(spark: SparkSession, source_dir: str, out_dir: str
 
 def stream_password_spraying(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
     counts = logins_by_account(log_stream(spark, source_dir, "auth_events", files_per_trigger), is_failed_login())
-    return spraying_addresses(run_to_sink(counts, out_dir, ["ip_address", "user_id"]), **params)
+    start_derived_alert_sink(counts, out_dir, ["ip_address", "user_id"], partial(spraying_addresses, **params)).awaitTermination()
+    return final_alerts(spark, out_dir, ["ip_address"], SPRAYING)
 
 
 def stream_credential_stuffing(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:
     counts = logins_by_account(log_stream(spark, source_dir, "auth_events", files_per_trigger), is_login())
-    return stuffing_addresses(run_to_sink(counts, out_dir, ["ip_address", "user_id"]), **params)
+    start_derived_alert_sink(counts, out_dir, ["ip_address", "user_id"], partial(stuffing_addresses, **params)).awaitTermination()
+    return final_alerts(spark, out_dir, ["ip_address"], STUFFING)
 
 
 def stream_request_rate_by_ip(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1, **params) -> DataFrame:

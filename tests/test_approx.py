@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from logwarden.plans import approx
 from logwarden.sources.tables import load_tables
+from tests import builders as b
+from tests.builders import T0
 from tests.conftest import data_root
 
 
@@ -87,3 +89,8 @@ def test_heavy_hitters(tables):
     for ip, r in got.items():
         assert abs(r["est_requests"] - exact[ip]) <= 0.001 * total
         assert r["share"] == pytest.approx(r["est_requests"] / total)
+
+
+def test_the_empty_address_counts(spark):
+    logins = b.auth(spark, [(i, 1, ip, "agent", "login", True, T0) for i, ip in enumerate(["", "a", "b", "a", None])])
+    assert approx.approx_distinct_ips_per_user_daily(logins).first()["est_distinct_ips"] == 3

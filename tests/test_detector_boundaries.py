@@ -167,9 +167,9 @@ def test_audit_bursts_any_action(spark):
     assert [(r["actor"], r["actions_15m"]) for r in got] == [("a@t", 10)]
 
 
-def test_audit_id_gaps_across_buckets(spark):
+def test_audit_id_gaps(spark):
     log = b.audit(spark, [(i, 1, "a", None, None, None, at()) for i in (3, 4, 7, 20, 20)])
-    got = rows(audit.audit_id_gaps(log, bucket_size=4))
+    got = rows(audit.audit_id_gaps(log))
     assert got == [(5, 6), (8, 19)]
     assert audit.audit_id_gaps(b.audit(spark, [(5, 1, "a", None, None, None, at())])).count() == 0
     assert audit.audit_id_gaps(b.audit(spark, [])).count() == 0

@@ -20,9 +20,9 @@ T0 = datetime(2026, 3, 10, tzinfo=timezone.utc)
 
 @SETTINGS
 @given(st.lists(st.integers(min_value=0, max_value=60), max_size=40), st.integers(min_value=1, max_value=9))
-def test_bucketed_gaps_equal_global_gaps(spark, ids, bucket):
+def test_gaps_over_ranges_equal_global_gaps(spark, ids, ranges):
     df = spark.createDataFrame([(i,) for i in ids], "audit_id bigint")
-    got = sorted(tuple(r) for r in sequence_gaps(df, "audit_id", bucket).collect())
+    got = sorted(tuple(r) for r in sequence_gaps(df, "audit_id", ranges).collect())
     present = sorted(set(ids))
     want = [(a + 1, b - 1) for a, b in zip(present, present[1:]) if b > a + 1]
     assert got == want

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from logwarden.schemas import AUTH_EVENTS
 from logwarden.sources.tables import read_table
 from tests import builders as b
@@ -32,3 +34,13 @@ def test_parquet_with_narrower_ids_is_widened(spark):
     got = read_table(spark, "users", path)
     assert got.schema["user_id"].dataType.typeName() == "long"
     assert got.first()["user_id"] == 1
+
+
+def test_json_values_of_another_type_are_errors(spark, tmp_path):
+    good = '{"user_id": 1, "email": "a@example.org", "created_at": "2026-03-10T12:00:00Z", "extra": [1]}'
+    for name, line in {"good": good, "bad": good.replace("1,", '"one",', 1)}.items():
+        (tmp_path / name).write_text(line)
+    row = read_table(spark, "users", str(tmp_path / "good"), "json").first()
+    assert (row["user_id"], row["status"]) == (1, None) and row["created_at"].minute == 0
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        read_table(spark, "users", str(tmp_path / "bad"), "json").collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from datetime import timedelta
 
@@ -14,7 +15,10 @@ from logwarden.functions.predicates import is_failed_login, is_successful_login
 from logwarden.schemas import ID_COLUMN
 from logwarden.sources import store
 from logwarden.sources.tables import load_tables
-from logwarden.streaming import alerts, first_seen, ingest
+from logwarden.streaming import alerts, first_seen, ingest, latency
+from logwarden.streaming.sink import read_batches
+from tests import builders as b
+from tests.builders import at
 
 CHUNKS = 4
 
@@ -132,8 +136,55 @@ def test_spraying_and_stuffing_from_account_counts(spark):
     first, second = "2026-03-10 12:00:00", "2026-03-10 12:30:00"
     rows = [(first, second, "ip-a", 1, 3), (first, second, "ip-a", 2, 2), (first, second, "ip-a", None, 4), (first, second, None, 1, 9), (second, second, "ip-a", 3, 9)]
     counts = spark.createDataFrame(rows, "window_start string, window_end string, ip_address string, user_id bigint, logins bigint")
-    sprayed = alerts.spraying_addresses(counts, min_users=2, min_failures=9)
+    changed = counts.where("user_id = 2")
+    sprayed = alerts.spraying_addresses(changed, counts, min_users=2, min_failures=9)
     assert [tuple(r) for r in sprayed.collect()] == [(first, second, "ip-a", 9, 2)]
-    assert alerts.spraying_addresses(counts, min_users=2, min_failures=10).count() == 0
-    stuffed = alerts.stuffing_addresses(counts, min_users=2)
+    assert alerts.spraying_addresses(changed, counts, min_users=2, min_failures=10).count() == 0
+    stuffed = alerts.stuffing_addresses(changed, counts, min_users=2)
     assert [tuple(r) for r in stuffed.collect()] == [(first, second, "ip-a", 2, 9)]
+    unknown = alerts.stuffing_addresses(counts.where("ip_address IS NULL"), counts, min_users=1)
+    assert [tuple(r) for r in unknown.collect()] == [(first, second, None, 1, 9)]
+
+
+def test_stuffing_alerts_are_in_the_sink_after_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out = os.path.join(root, "in"), os.path.join(root, "out")
+    for users in (range(1, 4), range(3, 7)):  # one address, two files, a run after each
+        rows = [(10 * u + len(users), u, "ip", "agent", "login", None, at(u)) for u in users]
+        b.auth(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        got = alerts.stream_credential_stuffing(spark, src, out, min_users=3).collect()
+        assert [(r["targeted_users"], r["attempts"]) for r in got] == [(3, 3)] if users[0] == 1 else [(6, 7)]
+    raised = read_batches(spark, out, alerts.STUFFING).orderBy("batch_id").collect()
+    assert [r["targeted_users"] for r in raised] == [3, 6]
+
+
+def _slow_windows(rows, sigmas=3):
+    """Slow requests per window and path, from every request at once."""
+    half_hour, want = timedelta(minutes=30), {}
+    seen = {r["request_id"]: r for r in rows if None not in (r["event_time"], r["path"], r["latency_ms"])}.values()
+    start = lambda r: r["event_time"] - (r["event_time"] - r["event_time"].replace(hour=0, minute=0, second=0, microsecond=0)) % half_hour
+    for key in {(start(r), r["path"]) for r in seen}:
+        end = key[0] + half_hour
+        base = [r["latency_ms"] for r in seen if r["path"] == key[1] and end - timedelta(hours=24) <= r["event_time"] < end]
+        n, total, squares = len(base), sum(base), sum(x * x for x in base)
+        own = [r["latency_ms"] for r in seen if (start(r), r["path"]) == key]
+        slow = [x for x in own if n * x > total and (n * x - total) ** 2 > sigmas**2 * (n * squares - total**2)]
+        if slow:
+            want[key] = (len(slow), max(slow), total / n)
+    return want
+
+
+def test_latency_alerts_after_late_rows_and_a_restart(spark):
+    draw = random.Random(12)
+    minutes = sorted(draw.uniform(0, 3 * 1440) for _ in range(500))
+    minutes[100:100], minutes[480:480] = [2000.0] * 3, [1500.0] * 4  # early and late arrivals
+    rows = [(n, 1, "ip", "GET", draw.choice(["/a", "/b", None]), 200, draw.choice([90, 100, 110, 100, 2000 if n % 9 == 0 else 95]), at(m)) for n, m in enumerate(minutes)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out = os.path.join(root, "in"), os.path.join(root, "out")
+    for part in (rows[:200], rows[150:400], rows[400:]):  # some rows are delivered twice
+        b.api(spark, part).coalesce(1).write.mode("append").parquet(src)
+        got = latency.stream_latency_outliers(spark, src, out, sigmas=2)
+    found = {(r["window_start"], r["path"]): (r["slow_requests"], r["max_latency_ms"], r["mean_ms"]) for r in got.collect()}
+    want = _slow_windows(b.api(spark, rows).collect(), 2)
+    assert {k: v[:2] for k, v in found.items()} == {k: v[:2] for k, v in want.items()} and len(want) > 5
+    assert all(found[k][2] == pytest.approx(want[k][2]) for k in want)
