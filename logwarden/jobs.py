@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.timeutil import UTC, cutoff, to_instant
 from logwarden.models.login_risk import login_risk
-from logwarden.plans import api_abuse, approx, audit, behaviour, credential, episodes, impact, integrity, metrics, packs, report, rule_quality, takeover, triage
+from logwarden.plans import api_abuse, approx, attack_sequences as sequences, audit, behaviour, credential, endpoints, episodes, impact, integrity, metrics, networks, packs, report, rule_quality, takeover, triage
 from logwarden.schemas import LOGIN_REVIEWS, SECURITY_TABLES
 from logwarden.session import configure
 from logwarden.sources import store
@@ -436,6 +436,22 @@ def attack_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.attack_episodes(_load(spark, tables_dir, ("auth_events",))["auth_events"])
 
 
+def attack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with a login, then many denied requests, then a critical action."""
+    return sequences.attack_sequences(*_load(spark, tables_dir, ("auth_events", "api_requests", "audit_log")).values())
+
+
+def endpoint_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic and errors per endpoint template; the template of every path goes to a new output folder."""
+    out = output_location(spark, "endpoint_templates", uuid.uuid4().hex)
+    return endpoints.endpoint_templates(_load(spark, tables_dir, ("api_requests",))["api_requests"], out)
+
+
+def heavy_address_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks behind the failed logins of all time."""
+    return networks.heavy_address_ranges(_load(spark, tables_dir, ("auth_events",))["auth_events"])
+
+
 def takeover_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, impact.takeover_impact, "takeover_impact", "auth_events", "api_requests", "audit_log")
 
