@@ -52,6 +52,7 @@ class TokenAutomaton:
         unreachable = set(made)
         self.labels = {text: token for text, token in vocabulary.items() if token not in unreachable}
         #: Every beginning of a label, with the label that it is itself, or -1.
+        self.longest = max(map(len, self.labels), default=0)
         self.prefixes = {text[:n]: -1 for text in self.labels for n in range(1, len(text))} | self.labels
 
     def _arc(self, x: int, y: int, merges: int) -> bool:
@@ -91,7 +92,7 @@ class TokenAutomaton:
         while ahead:
             if not ahead[-1]:
                 ahead.pop()
-                out = out[:-1]
+                del out[-1:]
                 continue
             stop, label = ahead[-1].pop()
             if stop == size:
@@ -112,7 +113,8 @@ class TokenAutomaton:
                 break
             if label >= 0 and (before < 0 or follows(before, label)):
                 found.append((stop, label))
-        label = self.labels.get(word[start:] + end)
+        # No label spells more than the longest, so most places of a very long word need no look at its end.
+        label = self.labels.get(word[start:] + end) if size - start + len(end) <= self.longest else None
         if label is not None and (before < 0 or follows(before, label)):
             found.append((size, label))
         return found

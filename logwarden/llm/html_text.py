@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from logwarden.llm.labelled_pages import training_pages
 from logwarden.session import ship_package
 
-PAGES = 150
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+PAGES = 300
+DEEPEST = 512  # elements nested deeper count as part of the one around them
+# Where markup begins, and what a tag may hold up to its end. A quote only counts after "=".
+_MARKUP = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*))")
+_TAG_END = re.compile(r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>")
 _NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 # Elements without an end tag.
@@ -49,7 +52,7 @@ class Block:
 def leaf_blocks(html: str, labels: list[tuple[int, bool]] | None = None) -> list[Block]:
     """The blocks of a page that hold text, in page order. ``labels``: (end offset, label) of its parts."""
     blocks: list[Block] = []
-    path: list[tuple[str, frozenset[str]]] = []
+    path: list[tuple[str, frozenset[str], bool]] = []  # open elements: tag, features, whether in a link
     current: Block | None = None
     at, parts = 0, iter(labels or ())
     part = next(parts, None)
@@ -76,23 +79,30 @@ def leaf_blocks(html: str, labels: list[tuple[int, bool]] | None = None) -> list
             current.label = int(bool(part and part[1]))
         plain = unescape(text)
         current.text.append(plain)
-        if any(tag == "a" for tag, _ in path):
+        if path and path[-1][2]:
             current.linked += len(plain)
 
     while found := _MARKUP.search(html, at):
         take(html[at : found.start()], at)
         at = found.end()
-        if not found[2]:
+        if found[1] or found[2]:
+            end = html.find("-->" if found[1] else ">", at)
+            at = end + (3 if found[1] else 1) if end >= 0 else len(html)
             continue
-        tag = found[2].lower()
+        rest = _TAG_END.match(html, at)
+        if not rest:  # the page ends inside a tag
+            at = len(html)
+            break
+        at, attributes = rest.end(), rest[1]
+        tag = found[4].lower()
         if tag not in INLINE:
             current = None
         elif tag == "br" and current:
             current.text.append(" ")
-        if found[1]:
+        if found[3]:
             close({tag})
             continue
-        if tag == "svg" and found[3].endswith("/"):
+        if tag == "svg" and attributes.endswith("/"):
             continue  # the only one of these that may close itself
         if tag in RAW or tag == "title":
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
@@ -102,9 +112,9 @@ def leaf_blocks(html: str, labels: list[tuple[int, bool]] | None = None) -> list
             close({"p"}, frozenset({"article", "aside", "div", "section", "td", "main", "body"}))
         if tag in SIBLINGS:
             close(SIBLINGS[tag], frozenset({"ul", "ol", "table", "select", "dl"}))
-        if tag not in VOID and not found[3].endswith("/"):
-            above = path[-1][1] if path else frozenset()
-            path.append((tag, above | _named(tag, found[3])))
+        if tag not in VOID and not attributes.endswith("/") and len(path) < DEEPEST:
+            _, above, linked = path[-1] if path else ("", frozenset(), False)
+            path.append((tag, above | _named(tag, attributes), linked or tag == "a"))
     take(html[at:], at)
     return [b for b in blocks if "".join(b.text).strip()]
 
@@ -123,7 +133,7 @@ def block_features(block: Block) -> list[str]:
         "long" if len(text) > 60 else "short",
         "links" if linked > 0.5 else "no links",
         "sentence" if text[-1:] in ".!?" else "no sentence",
-        *(["copyright"] if "©" in text else []),
+        *(["copyright"] if "©" in text or "copyright" in text.lower() else []),
     ]
 
 

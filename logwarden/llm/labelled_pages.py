@@ -20,8 +20,14 @@ _LONG = [
     "El museo abre todos los días, salvo los lunes, y la entrada es gratuita.",
 ]
 
-# Around a page's main text. {s} is a short text, {l} a long one.
+# Around a page's main text. {s} is a short text, {l} a long one, {c} a name that says nothing.
 BEFORE = [
+    ("<div class='{c}'><a href='/a'>{s}</a> <a href='/b'>{s}</a> <a href='/c'>{s}</a></div>", False),
+    ("<div><ul class='{c}'><li><a href='/a'>{s}</a></li><li><a href='/b'>{s}</a></li></ul></div>", False),
+    ("<ul><li><a href='/a'>{s}</a></li><li><a href='/b'>{s}</a></li><li><a href='/c'>{s}</a></li></ul>", False),
+    ("<table class='{c}'><tr><td><a href='/a'>{s}</a></td><td><a href='/b'>{s}</a></td></tr></table>", False),
+    ("<p><a href='/a'>{s}</a> | <a href='/b'>{s}</a> | <a href='/c'>{s}</a></p>", False),
+    ("<div class='{c}'><span><a href='/'>{s}</a></span></div>", False),
     ("<nav><ul><li><a href='/a'>{s}</a></li><li><a href='/b'>{s}</a></li><li><a>{s}</a></li></ul></nav>", False),
     ("<div class='menu'><a href='/a'>{s}</a> <a href='/b'>{s}</a></div>", False),
     ("<header><div class='logo'>{s}</div><p>{l}</p></header>", False),
@@ -45,6 +51,9 @@ INSIDE = [
     ("<table><tr><td>{s}</td><td>{l}</td></tr></table>", True),
     ("<pre>{l}</pre>", True),
     ("<div>{l}</div>", True),
+    ("<div class='{c}'>{l} {l}</div>", True),
+    ("<div class='{c}'><span>{l}</span><br>{l}</div>", True),
+    ("<div class='{c}'><a href='/x'>{s}</a> {l} {l}</div>", True),
     ("<div class='ad'>{l}</div>", False),
     ("<aside><p>{l}</p></aside>", False),
     ("<div class='advert'><a href='/x'>{l}</a></div>", False),
@@ -54,6 +63,13 @@ INSIDE = [
     ("<nav><a>{s}</a></nav>", False),
 ]
 AFTER = [
+    ("<p>&copy; {s}</p>", False),
+    ("<div class='{c}'>{s} <a href='/x'>{s}</a></div>", False),
+    ("<div class='{c}'>Copyright {s}. <a href='/x'>{s}</a> <a href='/y'>{s}</a></div>", False),
+    ("<div class='{c}'>&copy; {s} <a href='/x'>{s}</a></div>", False),
+    ("<hr><p><small>&copy; {s}. {l}</small></p>", False),
+    ("<div class='{c}'><a href='/a'>{s}</a> <a href='/b'>{s}</a></div>", False),
+    ("<ul class='{c}'><li><a href='/a'>{l}</a></li><li><a href='/b'>{l}</a></li></ul>", False),
     ("<aside><h3>{s}</h3><p>{l}</p></aside>", False),
     ("<div class='sidebar'><h3>{s}</h3><p>{l}</p></div>", False),
     ("<div id='sidebar' class='widget'><a>{l}</a></div>", False),
@@ -66,7 +82,15 @@ AFTER = [
     ("<footer>&copy; {s} &middot; {l}</footer>", False),
     ("<div class='footer copyright'>{l}</div>", False),
 ]
-MAIN = [("<article>", "</article>"), ("<main><article>", "</article></main>"), ("<main>", "</main>"), ("<div class='content'>", "</div>"), ("<div id='content' class='post'>", "</div>")]
+MAIN = [
+    ("<article>", "</article>"),
+    ("<main><article>", "</article></main>"),
+    ("<main>", "</main>"),
+    ("<div class='content'>", "</div>"),
+    ("<div id='content' class='post'>", "</div>"),
+]
+# Pages that do not say where their main text is.
+UNNAMED = [("", ""), ("<body>", ""), ("<div>", "</div>"), ("<div class='{c}'>", "</div>"), ("<section class='{c}'><div>", "</div></section>"), ("<table><tr><td>", "</td></tr></table>"), ("<center>", "</center>")]
 
 
 def training_pages(count: int, seed: int = 1) -> list[list[tuple[str, bool]]]:
@@ -77,11 +101,13 @@ def training_pages(count: int, seed: int = 1) -> list[list[tuple[str, bool]]]:
         html, label = fragment
         while "{s}" in html or "{l}" in html:
             html = html.replace("{s}", random.choice(_SHORT), 1).replace("{l}", random.choice(_LONG), 1)
+        while "{c}" in html:
+            html = html.replace("{c}", "".join(random.choice("bcdfgklmnprstvz") + random.choice("aeiou") for _ in range(3)), 1)
         return html, label
 
     pages = []
     for _ in range(count):
-        start, end = random.choice(MAIN)
+        start, end = random.choice(MAIN if random.random() < 0.6 else UNNAMED)
         texts = [f for f in INSIDE if f[1]]
         inside = [random.choice(texts if random.random() < 0.8 else INSIDE) for _ in range(random.randint(2, 8))]
         title = [("<h1>{s}</h1>", True)] if random.random() < 0.8 else []

@@ -27,7 +27,7 @@ LABELLED_ROWS = 20_000  # the model is fitted on at most so many labelled docume
 FEATURES = 4096
 LEAST_DOCUMENTS = 3
 LEAST_Z = 4.0
-TOXIC_FROM = 1.0
+TOXIC_FROM = 0.5  # half way between not toxic and the first toxic grade
 WORDS_KEPT = 400_000
 _EDGES = regex.compile(r"^[^\p{L}]+|[^\p{L}]+$")
 
@@ -79,7 +79,8 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, size: int, penalty: f
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_rows: int = LABELLED_ROWS) -> OrdinalModel:
     """The model fitted to ``labels`` (id, ``toxic``, ``quality``), at most ``most_rows`` of them, chosen by a hash of the id.
 
-    Rows whose ``toxic`` is NULL are ignored. Without both toxic and clean rows every severity is 0.
+    Rows whose ``toxic`` is NULL are ignored; documents and labels that share an id count once per
+    pair. Without both toxic and clean rows, as in empty tables, every severity is 0.
     """
     ship_package(docs.sparkSession)
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 1).otherwise(2)

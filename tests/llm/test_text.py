@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -91,6 +92,39 @@ def test_page_text(spark):
     assert html_text.main_text(icon.replace("/><p>Three", "><text>no</text></svg><p>Three"), field) == html_text.main_text(page, field)
 
 
+def test_pages_of_other_layouts(spark):
+    """None of these pages shares a fragment or a name with the training pages."""
+    field = html_text.train(html_text.labelled_features(html_text.PAGES, seed=1))
+    story = ["Rain fell on the harbour for nine days before the first boat could leave.", "Nobody complained about it.", "Storm delays fishing fleet"]
+    bare = f"<html><body><p>{story[0]}</p>\n<p>{story[1]}</p></body></html>"
+    assert html_text.main_text(bare, field) == "\n".join(story[:2])
+    topbar = "<div class='topbar'><a href=/>Start</a> <a href=/n>Harbour</a> <a href=/s>Boats</a></div>"
+    framed = f"<div id=wrap>{topbar}<div class='txt'><h1>{story[2]}</h1><p>{story[0]}<p>{story[1]}</div><div class=bottom>Copyright 2020 <a href=/i>Imprint</a></div></div>"
+    assert html_text.main_text(framed, field) == "\n".join([story[2], *story[:2]])
+    divisions = f"<div class=pg>{topbar}<div class=txt>{story[0]}<br>{story[1]}</div></div>"
+    assert html_text.main_text(divisions, field) == " ".join(story[:2])
+    extracted = html_text.extract_text(spark.createDataFrame([(1, bare, "x"), (1, bare, "x"), (2, None, "y")], "page_id int, html string, kind string"), model=field)
+    assert [tuple(r)[2:] for r in extracted.orderBy("page_id").collect()] == [("x", "\n".join(story[:2]))] * 2 + [("y", "")]
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<b>x", "<a =\">\"", "<p><div><b><b>", "<hr>", "<a title=\"", "</p>"])
+def test_broken_markup_takes_linear_time(broken):
+    """Deliberately broken pages of 1 MB."""
+    began = time.process_time()
+    html_text.leaf_blocks(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - began < 20
+
+
+def test_very_long_words_take_linear_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER), "rb") as file:
+        tokenizer = bpe.WordTokenizer(file.read())
+    draw = random.Random(7)
+    word = "".join(draw.choice("abcdehinorst") for _ in range(1_000_000))
+    began = time.process_time()
+    ids, text = tokenizer.encode(word.encode())
+    assert time.process_time() - began < 60 and text.decode().replace(" ", "") == word + tokenizer.end and len(ids) % 4 == 0
+
+
 def test_toxicity_on_held_out_rows(spark):
     draw = random.Random(6)
     # Invented insults: one stem with changing endings.
