@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.timeutil import UTC, cutoff, to_instant
 from logwarden.models.login_risk import login_risk
-from logwarden.plans import api_abuse, approx, attack_sequences as sequences, audit, behaviour, credential, endpoints, episodes, impact, integrity, metrics, networks, packs, report, rule_quality, takeover, triage
+from logwarden.plans import api_abuse, approx, attack_sequences as sequences, audit, behaviour, credential, endpoints, episodes, impact, integrity, metrics, networks, nightly, packs, report, rule_quality, takeover, triage
 from logwarden.schemas import LOGIN_REVIEWS, SECURITY_TABLES
 from logwarden.session import configure
 from logwarden.sources import store
@@ -535,6 +535,15 @@ def alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.write_report(found, output_location(spark, "alert_report", uuid.uuid4().hex))
 
 
+def nightly_security_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check and store the tables, then report the findings of the last full day and which of them are new."""
+    tables = _load(spark, tables_dir, tuple(SECURITY_TABLES))
+    day = (evaluation_time(spark, TRIAGE_AS_OF) - timedelta(days=1)).date()
+    location = os.path.join(store_location(spark), "nightly", _folder_name(tables_dir))
+    out = output_location(spark, "nightly", day.isoformat(), uuid.uuid4().hex)
+    return nightly.nightly_security_run(spark, tables, day, location, out)
+
+
 def load_security_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw tables and replace the loaded store with them if they are clean."""
 

@@ -173,32 +173,34 @@ def quarantine_reasons(split: Mapping[str, tuple[DataFrame, DataFrame]]) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def quarantine(spark, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Store valid rows under ``out_dir/run=<id>/<table>/verdict=valid`` and
-    set-aside rows, with their reasons, under ``.../verdict=rejected``.
+def write_verdicts(spark, tables: Mapping[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
+    """Check each table once and write it once, to ``run_dir/<table>``, split by ``verdict``.
 
-    Each table is checked once and written once, split by verdict.  Each run
-    writes a folder of its own, so a re-run never touches an earlier run's
-    files.  Returns one row per set-aside row and failed check, read back from
-    what was written.
+    Returns what was written: the distinct rows with ``reasons`` and the ``verdict``, valid or rejected.
     """
-    run_dir = os.path.join(out_dir, f"run={uuid.uuid4().hex}")
     users = tables["users"].distinct()
     written = {}
     for table in ("users", "auth_events", "api_requests", "audit_log"):
         df = tables[table]
         checked = _failed_checks(df.distinct(), table, users)
         verdict = F.when(F.size("_failed") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
+        judged = checked.select(*df.columns, F.col("_failed").alias("reasons"), verdict.alias("verdict"))
         path = os.path.join(run_dir, table)
-        (
-            checked.select(*df.columns, F.col("_failed").alias("reasons"), verdict.alias("verdict"))
-            .write.mode("errorifexists")
-            .partitionBy("verdict")
-            .parquet(path)
-        )
-        stored = spark.read.parquet(path)
-        written[table] = (None, stored.where(F.col("verdict") == "rejected").drop("verdict"))
-    return quarantine_reasons(written)
+        judged.write.mode("errorifexists").partitionBy("verdict").parquet(path)
+        written[table] = spark.read.schema(judged.schema).parquet(path)
+    return written
+
+
+def quarantine(spark, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Store valid rows under ``out_dir/run=<id>/<table>/verdict=valid`` and
+    set-aside rows, with their reasons, under ``.../verdict=rejected``.
+
+    Each run writes a folder of its own, so a re-run never touches an earlier
+    run's files.  Returns one row per set-aside row and failed check, read back
+    from what was written.
+    """
+    written = write_verdicts(spark, tables, os.path.join(out_dir, f"run={uuid.uuid4().hex}"))
+    return quarantine_reasons({table: (None, rows.where("verdict = 'rejected'").drop("verdict")) for table, rows in written.items()})
 
 
 # Typed fields exposed from audit details, as (column, JSON type, Spark type).
