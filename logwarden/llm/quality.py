@@ -23,24 +23,25 @@ from logwarden.llm.mixing import WORD
 BUCKETS = 1 << 14
 LEAST_SCORE = -0.2
 TRUSTED_ROWS = 100_000  # trusted documents that the model learns from, at most
-TOKEN = r"([\p{L}\p{N}]+|[^\p{L}\p{N}\s]+)"
+TOKEN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"
 WINDOW = 3
 SYMBOLS = "#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
 
 
-def _with_pairs(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with ``_pairs``: every token of ``text`` with the one after it, NULL after the last."""
-    tokens = docs.withColumn("_tokens", F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(1)))
-    after = F.slice("_tokens", 2, F.size("_tokens")).alias("next")
-    return tokens.withColumn("_pairs", F.arrays_zip(F.col("_tokens").alias("token"), after)).drop("_tokens")
-
-
 def _bucket(*tokens: Column) -> Column:
     return F.pmod(F.xxhash64(*tokens), F.lit(BUCKETS)).cast("int")
 
 
+def _with_grams(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with ``_grams``: the bucket of every token of ``text`` and of every two neighbours."""
+    tokens = docs.withColumn("_tokens", F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)))
+    pairs = F.zip_with("_tokens", F.slice("_tokens", 2, F.size("_tokens")), lambda token, after: F.when(after.isNotNull(), _bucket(token, after)))
+    grams = F.concat(F.transform("_tokens", lambda token: _bucket(token)), F.array_compact(pairs))
+    return tokens.withColumn("_grams", grams).drop("_tokens")
+
+
 def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_rows: int = TRUSTED_ROWS) -> list[float]:
     """Per bucket, the logarithm of its probability in trusted text over that in all text.
 
@@ -52,14 +53,9 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     marked = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")).join(
         F.broadcast(chosen), F.col("_doc") == F.col("_id"), "left"
     )
-    pairs = _with_pairs(marked, F.col("_text")).select(F.col("_id").isNotNull().cast("bigint").alias("_trusted"), F.explode("_pairs").alias("_pair"))
-    both = F.array(_bucket(F.col("_pair.token")), F.when(F.col("_pair.next").isNotNull(), _bucket(F.col("_pair.token"), F.col("_pair.next"))))
-    counts = (
-        pairs.select("_trusted", F.explode(both).alias("_gram"))
-        .where(F.col("_gram").isNotNull())
-        .groupBy("_gram")
-        .agg(F.count(F.lit(1)).alias("_all"), F.sum("_trusted").alias("_trusted"))
-    )
+    grams = _with_grams(marked, F.col("_text")).select(F.col("_id").isNotNull().cast("bigint").alias("_trusted"), F.explode_outer("_grams").alias("_gram"))
+    # Unlike explode, explode_outer adds no filter below itself that would work out all n-grams once more.
+    counts = grams.where("_gram IS NOT NULL").groupBy("_gram").agg(F.count(F.lit(1)).alias("_all"), F.sum("_trusted").alias("_trusted"))
     found = {r["_gram"]: (r["_trusted"], r["_all"]) for r in counts.collect()}  # one row per bucket, whatever the corpus
     in_trusted, in_all = (sum(column) + BUCKETS for column in zip((0, 0), *found.values()))
     if in_trusted == BUCKETS:
@@ -71,15 +67,9 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
 def score_quality(docs: DataFrame, weights: Sequence[float], text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
     """``docs`` with the mean weight of each text's n-grams; a text without any (or NULL) gets 0."""
     table = F.lit(np.array(weights))
-
-    def weight(pair: Column) -> Column:
-        of_two = F.when(pair["next"].isNotNull(), F.get(table, _bucket(pair["token"], pair["next"])))
-        return F.get(table, _bucket(pair["token"])) + F.coalesce(of_two, F.lit(0.0))
-
-    paired = _with_pairs(docs, F.col(text_col))
-    total = F.aggregate("_pairs", F.lit(0.0), lambda sum_, pair: sum_ + weight(pair))
-    mean = F.try_divide(total, 2 * F.size("_pairs") - 1)
-    return paired.withColumn(score_col, F.when(F.size("_pairs") > 0, mean).otherwise(0.0)).drop("_pairs")
+    total = F.aggregate("_grams", F.lit(0.0), lambda sum_, gram: sum_ + F.get(table, gram))
+    mean = F.try_divide(total, F.size("_grams"))
+    return _with_grams(docs, F.col(text_col)).withColumn(score_col, F.when(F.size("_grams") > 0, mean).otherwise(0.0)).drop("_grams")
 
 
 def _with_repeated_words(docs: DataFrame) -> DataFrame:
