@@ -13,14 +13,15 @@ import hashlib
 import inspect
 import os
 import uuid
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.functions.timeutil import UTC, cutoff, to_instant
 from logwarden.models.login_risk import login_risk
-from logwarden.plans import api_abuse, approx, attack_sequences as sequences, audit, behaviour, credential, endpoints, episodes, impact, integrity, metrics, networks, nightly, packs, report, rule_quality, takeover, triage
+from logwarden.plans import api_abuse, approx, attack_sequences as sequences, audit, behaviour, credential, endpoints, episodes, impact, integrity, metrics, networks, nightly, packs, report, rule_quality, seasonal, takeover, triage
 from logwarden.schemas import LOGIN_REVIEWS, SECURITY_TABLES
 from logwarden.session import configure
 from logwarden.sources import store
@@ -278,6 +279,7 @@ REFERENCE_SQL = {
     "slow_requests": (api_abuse.SLOW_REQUESTS_SQL, api_abuse.slow_requests),
     "latency_outliers": (api_abuse.LATENCY_OUTLIERS_SQL, api_abuse.latency_outliers),
     "denial_spikes": (api_abuse.DENIAL_SPIKES_SQL, api_abuse.denial_spikes),
+    "seasonal_denial_baseline": (seasonal.SEASONAL_DENIAL_BASELINE_SQL, seasonal.denial_baseline),
     "privileged_actions": (audit.PRIVILEGED_ACTIONS_SQL, audit.privileged_actions),
     "unaudited_transactions": (audit.UNAUDITED_TRANSACTIONS_SQL, audit.unaudited_transactions),
     "audit_id_gaps": (audit.AUDIT_ID_GAPS_SQL, audit.audit_id_gaps),
@@ -452,6 +454,17 @@ def heavy_address_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return networks.heavy_address_ranges(_load(spark, tables_dir, ("auth_events",))["auth_events"])
 
 
+def seasonal_denial_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usual denials per hour of the week, built up from one date's requests after the other."""
+    api = _load(spark, tables_dir, ("api_requests",))["api_requests"]
+    location = output_location(spark, "denial_baseline", uuid.uuid4().hex)
+    days = api.select(F.to_date("event_time").alias("day")).dropna().distinct().orderBy("day").collect()
+    for (day,) in days:
+        start = datetime.combine(day, time(), UTC)
+        seasonal.merge_dates(api.where(F.col("event_time").between(start, start + timedelta(days=1, microseconds=-1))), location)
+    return seasonal.denial_baseline(spark, location)
+
+
 def takeover_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, impact.takeover_impact, "takeover_impact", "auth_events", "api_requests", "audit_log")
 
