@@ -1,72 +1,35 @@
 """Alert the first time an account logs in successfully from an address.
 
 The stream is keyed by (account, address).  Per key, Spark keeps one small
-state row (the first event id and time) for as long as the job runs, so an
-alert is emitted once per pair across batches and restarts.  Within a batch the
-pair's smallest event id wins; later batches carry larger ids.
+state row (the first event id and time, and when the pair arrived) for as long as
+the job runs, so an alert is emitted once per pair across batches and restarts.
+Within a batch the pair's smallest event id wins; later batches carry larger ids.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logwarden.functions.predicates import is_successful_login
-from logwarden.session import ship_package
-from logwarden.streaming.alerts import log_stream
-from logwarden.streaming.sink import read_batches, write_batch
-
-OUTPUT_SCHEMA = "user_id long, ip_address string, first_event_id long, first_seen timestamp"
-STATE_SCHEMA = "first_event_id long, first_seen timestamp"
-
-
-def _first_time(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["event_id"].idxmin()]
-        if best is None or row["event_id"] < best["event_id"]:
-            best = row
-    if best is None:
-        return
-    seen = best["event_time"]
-    state.update((int(best["event_id"]), None if pd.isna(seen) else pd.Timestamp(seen).to_pydatetime()))
-    yield pd.DataFrame(
-        {
-            "user_id": [key[0]],
-            "ip_address": [key[1]],
-            "first_event_id": [int(best["event_id"])],
-            "first_seen": [best["event_time"]],
-        }
-    )
+from logwarden.streaming.alerts import log_stream, start_alert_sink
+from logwarden.streaming.sink import read_batches
 
 
 def new_login_pairs(logins: DataFrame) -> DataFrame:
-    """One row per (account, address) pair, emitted the first time it appears."""
-    ship_package(logins.sparkSession)
+    """One row per (account, address) pair, emitted the first time it appears (in update mode)."""
     ok = logins.where(is_successful_login() & F.col("user_id").isNotNull() & F.col("ip_address").isNotNull())
-    return ok.select("user_id", "ip_address", "event_id", "event_time").groupBy("user_id", "ip_address").applyInPandasWithState(
-        _first_time, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    # All rows of a batch, and of its repetition after a restart, have the same current time.
+    pairs = ok.withColumn("_now", F.current_timestamp()).groupBy("user_id", "ip_address").agg(
+        F.min(F.struct("event_id", "event_time")).alias("_first"), F.min("_now").alias("_since"), F.max("_now").alias("_until")
+    )
+    return pairs.where(F.col("_since") == F.col("_until")).select(
+        "user_id", "ip_address", F.col("_first.event_id").alias("first_event_id"), F.col("_first.event_time").alias("first_seen")
     )
 
 
-def stream_new_login_ips(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def stream_new_login_ips(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Run the first-seen alert stream over the available files and read the alerts."""
-    alerts = new_login_pairs(log_stream(spark, source_dir, "auth_events"))
-    query = (
-        alerts.writeStream.outputMode("append")
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, out_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    alerts = new_login_pairs(log_stream(spark, source_dir, "auth_events", files_per_trigger))
+    start_alert_sink(alerts, out_dir).awaitTermination()
     return read_batches(spark, out_dir, alerts.schema).drop("batch_id")

@@ -95,6 +95,17 @@ def test_new_login_ips_stream_emits_each_pair_once(spark, auth):
     assert got.join(want, ["user_id", "ip_address", "first_event_id"]).count() == want.count()
 
 
+def test_a_pair_is_new_once_and_found_without_python_workers(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out = os.path.join(root, "in"), os.path.join(root, "out")
+    for ids in ((5, 3), (3, 8), (9,)):  # a run after each file
+        b.auth(spark, [(n, user, "ip", "agent", "login", True, None if n == 3 else at(n)) for n in ids for user in (1, n)]).coalesce(1).write.mode("append").parquet(src)
+        got = first_seen.stream_new_login_ips(spark, src, out)
+    assert sorted((r["user_id"], r["first_event_id"], r["first_seen"] is None) for r in got.collect()) == [(1, 3, True), (3, 3, True), (5, 5, False), (8, 8, False), (9, 9, False)]
+    plan = first_seen.new_login_pairs(alerts.log_stream(spark, src, "auth_events"))._jdf.queryExecution().toString()
+    assert "Pandas" not in plan and "Aggregate" in plan
+
+
 def test_ingest_stores_each_id_once_with_event_date(spark, small_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     logs = load_tables(spark, small_dir, ("auth_events", "audit_log"))
