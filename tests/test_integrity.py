@@ -59,6 +59,29 @@ def test_quarantine_repeats_are_not_violations(spark):
     assert ("api_requests", 20, "primary_key") not in got
 
 
+def test_rows_with_keys_of_their_own_are_not_moved(spark):
+    rows = [(n, 1, "ip", "GET", "/", 200, None, at()) for n in range(40)] + [(n, 1, "ip", "GET", "/", 500, None, at()) for n in range(4)]
+    api = b.api(spark, rows).repartition(5).withColumn("latency_ms", F.spark_partition_id()).localCheckpoint()
+    valid, rejected = integrity.split_valid_rows({**_planted(spark), "api_requests": api})["api_requests"]
+    assert valid.where(F.spark_partition_id() == F.col("latency_ms")).count() == valid.count() == 36
+    assert rejected.count() == 8
+
+
+def test_many_repeated_keys_and_orphans_give_the_same_verdicts(spark, monkeypatch):
+    odd = _planted(spark)
+    more = b.auth(spark, [(n, user, "ip", "x", "login", True, at()) for n in (None, 50, 51) for user in (1, 98, None)] * 2)
+    tables = {**odd, "auth_events": odd["auth_events"].unionByName(more)}
+
+    def verdicts():
+        split = integrity.split_valid_rows(tables)
+        kept = {name: sorted(map(str, valid.collect())) for name, (valid, _) in split.items()}
+        return kept, sorted(map(str, integrity.quarantine_reasons(split).collect()))
+
+    few = verdicts()
+    monkeypatch.setattr(integrity, "BROADCAST_VALUES", 0)
+    assert verdicts() == few
+
+
 def test_audit_details_types(spark):
     rows = [
         (1, 1, "role_change", None, None, '{"new_role":"ADMIN","records":5,"amount":1}', at()),
