@@ -33,13 +33,14 @@ def start_ingest(
     sources: Mapping[str, str],
     location: str,
     processing_time: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | Mapping[str, int] = 1,
 ) -> list[StreamingQuery]:
     """Start one ingest query per log.
 
     With ``processing_time`` the queries keep running; without it each one
     processes the files available and stops.  Appends of different logs touch
-    different tables, so the queries run side by side.
+    different tables, so the queries run side by side.  ``files_per_trigger`` may
+    differ by log.
     """
     queries = []
     first = store.loads(spark, location).agg(F.unix_micros(F.min("loaded_at"))).first()[0]
@@ -47,8 +48,9 @@ def start_ingest(
     for table, source in sources.items():
         if table not in LOG_KEYS:
             raise ValueError(f"{table!r} is not a log")
+        files = files_per_trigger if isinstance(files_per_trigger, int) else files_per_trigger[table]
         writer = (
-            log_stream(spark, source, table, files_per_trigger)
+            log_stream(spark, source, table, files)
             .writeStream.option("checkpointLocation", os.path.join(location, "streams", start, table))
             .foreachBatch(_append(location, table))
         )
@@ -61,7 +63,7 @@ def stream_ingest_logs(
     spark: SparkSession,
     sources: Mapping[str, str],
     location: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | Mapping[str, int] = 1,
 ) -> DataFrame:
     """Ingest every available file of each log, then report distinct ids stored per log."""
     for query in start_ingest(spark, sources, location, None, files_per_trigger):
