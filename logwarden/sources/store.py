@@ -139,8 +139,9 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, location: str, table:
     """
     key, path = LOG_KEYS[table], _path(location, table)
     finish_replacement(spark, path, stored_schema(table), [DATE], [TIME_COLUMN[table]])
-    new = with_event_date(rows, table).dropDuplicates([key])
-    dates = [r[0] for r in new.select(DATE).distinct().collect()]  # one row per day of the batch
+    dated = with_event_date(rows, table)
+    new = dated.dropDuplicates([key])
+    dates = [r[0] for r in dated.select(DATE).distinct().collect()]  # one row per day of the batch
     known = F.col(DATE).isin([d for d in dates if d is not None])
     stored = read_partitions(spark, path, stored_schema(table)).where((known | F.col(DATE).isNull()) if None in dates else known)
     _write(new.join(stored.select(key), key, "left_anti"), location, table, "append")
