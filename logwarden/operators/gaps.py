@@ -24,13 +24,13 @@ def sequence_gaps(df: DataFrame, id_col: str, ranges: int | None = None) -> Data
     ids = df.select(F.col(id_col).cast("bigint").alias("id")).dropna().distinct()
     # Read twice below; written once, so that both readings see the same ranges.
     dealt = ids.repartitionByRange(ranges, "id") if ranges else ids.repartitionByRange("id")
-    dealt = dealt.withColumn("range", F.spark_partition_id()).checkpoint()
+    dealt = dealt.withColumn("bucket", F.spark_partition_id()).checkpoint()
     inner = (
-        dealt.withColumn("next_id", F.lead("id").over(Window.partitionBy("range").orderBy("id")))
+        dealt.withColumn("next_id", F.lead("id").over(Window.partitionBy("bucket").orderBy("id")))
         .where(F.col("next_id") > F.col("id") + 1)
         .select((F.col("id") + 1).alias("gap_start"), (F.col("next_id") - 1).alias("gap_end"))
     )
-    bounds = dealt.groupBy("range").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    bounds = dealt.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
     across = (
         bounds.withColumn("next_lo", F.lead("lo").over(Window.orderBy("lo")))
         .where(F.col("next_lo") > F.col("hi") + 1)
