@@ -117,21 +117,20 @@ def _distinct_rows(df: DataFrame, key: str, shared: str) -> DataFrame:
     """The distinct rows of ``df``, with ``shared``: whether another of them has the same ``key``.
 
     Rows can only be equal, or share a key, where the key repeats. Keys are therefore counted
-    first, and where few repeat, all other rows stay where they are.
+    first. Where few repeat, all other rows stay where they are; where many do, rows move once,
+    to meet the repeated keys.
     """
     known = F.col(key).isNotNull()
     repeated, few = _few(df.where(known).groupBy(key).count().where("count > 1").select(key))
-    close = df
     if few:
-        close = df.join(F.broadcast(repeated), key, "left_semi").select(*df.columns).unionByName(df.where(~known))
-    close = close.distinct()
+        repeated = F.broadcast(repeated)
+    keyed = df.where(known)
+    close = keyed.join(repeated, key, "left_semi").select(*df.columns).unionByName(df.where(~known)).distinct()
     # Count per key with a map-side combined aggregate and join the
     # counts back; adaptive skew handling splits a hot key's rows.
     counts = close.where(known).groupBy(key).agg((F.count(F.lit(1)) > 1).alias(shared))
     close = close.join(counts, key, "left").select(*df.columns, F.coalesce(F.col(shared), F.lit(False)).alias(shared))
-    if not few:
-        return close
-    alone = df.where(known).join(F.broadcast(repeated), key, "left_anti")
+    alone = keyed.join(repeated, key, "left_anti")
     return alone.select(*df.columns, F.lit(False).alias(shared)).unionByName(close)
 
 

@@ -67,6 +67,14 @@ def test_rows_with_keys_of_their_own_are_not_moved(spark):
     assert rejected.count() == 8
 
 
+def test_rows_with_keys_of_their_own_are_not_grouped_where_many_keys_repeat(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "BROADCAST_VALUES", 0)
+    rows = [(n, 1, "ip", "GET", "/", 200, None, at()) for n in range(40)] + [(n, 1, "ip", "GET", "/", status, None, at()) for n in range(4) for status in (200, 500)]
+    found = integrity._distinct_rows(b.api(spark, rows), "request_id", "_shared")
+    assert sorted((r["request_id"], r["_shared"]) for r in found.collect()) == sorted([(n, n < 4) for n in range(40)] + [(n, True) for n in range(4)])
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_many_repeated_keys_and_orphans_give_the_same_verdicts(spark, monkeypatch):
     odd = _planted(spark)
     more = b.auth(spark, [(n, user, "ip", "x", "login", True, at()) for n in (None, 50, 51) for user in (1, 98, None)] * 2)
