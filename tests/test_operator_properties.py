@@ -128,3 +128,12 @@ def test_long_chain_with_both_small_ids_at_its_ends(spark):
     edges = [(user, f"a{i}") for i, pair in enumerate(zip(chain, chain[1:])) for user in pair]
     got = connected_components(spark.createDataFrame(edges, "user_id long, ip string"), "user_id", "ip").collect()
     assert len(got) == 400 and {r["component"] for r in got} == {1}
+
+
+def test_anchors_without_events_near_are_not_counted(spark):
+    at_minute = lambda m: datetime(2026, 3, 1) + timedelta(minutes=m)
+    anchors = spark.createDataFrame([(k, at_minute(m)) for k in (1, 2) for m in (0, 59, 60, 61, 600)], "k int, event_time timestamp")
+    events = spark.createDataFrame([(1, at_minute(0))], "k int, event_time timestamp")
+    counted = count_in_range(anchors, events, ["k"], timedelta(hours=-1), timedelta(0), "n")
+    assert sorted((r["k"], r["event_time"].minute) for r in counted.where("n = 1").collect()) == [(1, 0), (1, 59)] and counted.count() == 10
+    assert "LeftSemi" in counted._jdf.queryExecution().optimizedPlan().toString()
