@@ -78,7 +78,8 @@ def windowed_counts(
     )
 
 
-def _start(stream: DataFrame, out_dir: str, write: Callable[[DataFrame, int], None], processing_time: str | None, mode: str) -> StreamingQuery:
+def start_writer(stream: DataFrame, out_dir: str, write: Callable[[DataFrame, int], None], processing_time: str | None, mode: str) -> StreamingQuery:
+    """Start handing each batch to ``write``; without ``processing_time``, those of the available input only."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).foreachBatch(write)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
@@ -93,7 +94,7 @@ def start_alert_sink(
     and reports every interval; without it, it processes what is available and
     stops.  Progress and state live in ``out_dir/_checkpoint``.
     """
-    return _start(alerts, out_dir, lambda batch, batch_id: write_batch(batch, batch_id, out_dir), processing_time, mode)
+    return start_writer(alerts, out_dir, lambda batch, batch_id: write_batch(batch, batch_id, out_dir), processing_time, mode)
 
 
 def start_derived_alert_sink(
@@ -102,15 +103,13 @@ def start_derived_alert_sink(
     keys: Sequence[str],
     alerts_of: Callable[[DataFrame, DataFrame], DataFrame],
     processing_time: str | None = None,
-    before: timedelta = timedelta(0),
-    after: timedelta = timedelta(0),
 ) -> StreamingQuery:
     """Like ``start_alert_sink``, for alerts that each batch derives from a stream of counts per window and ``keys``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_with_alerts(batch, batch_id, out_dir, list(keys), alerts_of, before, after)
+        write_with_alerts(batch, batch_id, out_dir, list(keys), alerts_of)
 
-    return _start(counts, out_dir, write, processing_time, "update")
+    return start_writer(counts, out_dir, write, processing_time, "update")
 
 
 def final_alerts(spark: SparkSession, out_dir: str, keys: Sequence[str], schema) -> DataFrame:

@@ -43,28 +43,32 @@ def _days_of(changed: DataFrame, before: timedelta, after: timedelta) -> list[da
     return [first + timedelta(days=n) for n in range((last - first).days + 1)] if first else []
 
 
-def write_with_alerts(
-    batch: DataFrame,
-    batch_id: int,
-    out_dir: str,
-    keys: list[str],
-    alerts_of: Callable[[DataFrame, DataFrame], DataFrame],
-    before: timedelta = timedelta(0),
-    after: timedelta = timedelta(0),
-) -> None:
-    """Store the batch's counts, then write the alerts that they change.
+def store_by_day(
+    batch: DataFrame, batch_id: int, out_dir: str, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
+) -> tuple[DataFrame, DataFrame]:
+    """Store the batch by the day of ``window_start``.
 
-    ``alerts_of`` gets the changed counts and the latest counts of every window and ``keys``
-    around them: ``before`` the first changed window to ``after`` the last.
+    Returns its rows, and with their ``batch_id`` those of all batches up to it on the days from
+    ``before`` its first window to ``after`` its last.
     """
     spark, path = batch.sparkSession, os.path.join(out_dir, COUNTS)
-    counted = batch.withColumns({"day": F.to_date("window_start"), "batch_id": F.lit(batch_id).cast("bigint")})
-    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path)
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in counted.schema.fields])
+    rows = batch.withColumns({"day": F.to_date("window_start"), "batch_id": F.lit(batch_id).cast("bigint")})
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path)
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in rows.schema.fields])
     # A batch that is replayed must not see later ones.
     stored = read_partitions(spark, path, schema).where(F.col("batch_id") <= batch_id)
     changed = stored.where(F.col("batch_id") == batch_id).drop("day", "batch_id")
-    near = stored.where(F.col("day").isin(_days_of(changed, before, after))).drop("day")
+    return changed, stored.where(F.col("day").isin(_days_of(changed, before, after))).drop("day")
+
+
+def write_with_alerts(
+    batch: DataFrame, batch_id: int, out_dir: str, keys: list[str], alerts_of: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Store the batch's counts, then write the alerts that they change.
+
+    ``alerts_of`` gets the changed counts and the latest counts of every window and ``keys`` on their days.
+    """
+    changed, near = store_by_day(batch, batch_id, out_dir)
     write_batch(alerts_of(changed, latest_per_key(near, ["window_start", *keys])), batch_id, out_dir)
 
 

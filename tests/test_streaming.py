@@ -199,3 +199,17 @@ def test_latency_alerts_after_late_rows_and_a_restart(spark):
     want = _slow_windows(b.api(spark, rows).collect(), 2)
     assert {k: v[:2] for k, v in found.items()} == {k: v[:2] for k, v in want.items()} and len(want) > 5
     assert all(found[k][2] == pytest.approx(want[k][2]) for k in want)
+
+
+def test_latency_reports_name_only_windows_with_slow_requests_and_those_withdrawn(spark):
+    usual = [(n, 1, "ip", "GET", "/a", 200, 100 + n % 3, at(40 * n)) for n in range(30)]
+    slow = [(30, 1, "ip", "GET", "/a", 200, 900, at(1200))]
+    slower = [(n, 1, "ip", "GET", "/a", 200, 5000, at(1190)) for n in range(31, 41)]  # beside these, 900 is nothing
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out = os.path.join(root, "in"), os.path.join(root, "out")
+    for part in (usual, slow, slower):
+        b.api(spark, part).coalesce(1).write.mode("append").parquet(src)
+        got = latency.stream_latency_outliers(spark, src, out)
+    written = read_batches(spark, out, latency.ALERTS).orderBy("batch_id").collect()
+    assert [(r["path"], r["slow_requests"], r["max_latency_ms"]) for r in written] == [("/a", 1, 900), ("/a", 0, 900)]
+    assert got.count() == 0
