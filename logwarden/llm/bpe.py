@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import struct
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -28,11 +29,35 @@ from pyspark.sql import functions as F
 
 from logwarden.session import ship_package
 
-WORDS_KEPT = 400_000  # encoded words a worker remembers before it starts afresh
+WORDS_KEPT = 100_000  # a worker remembers so many new words, and as many from before them
+PAIRS_KEPT = 200_000
 LONGEST_KEPT = 64
 NEVER = 1 << 60
 
 
+class Recent(dict):
+    """Remembers what was last put in or asked for: ``size`` entries and up to ``size`` older ones.
+
+    Frequent words thus stay known, however many rare ones a corpus has. ``get`` sees only the newer entries.
+    """
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size, self.older = size, {}
+
+    def put(self, key, value):
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+    def again(self, key):
+        """The value of an older entry, which becomes a new one, or None."""
+        found = self.older.get(key)
+        return None if found is None else self.put(key, found)
+
+
 def _byte_letters() -> list[str]:
     """One visible character per byte: printable Latin-1 stands for itself, the rest follow from U+0100."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -77,6 +102,8 @@ class TokenAutomaton:
     def follows(self, x: int, y: int) -> bool:
         known = self.table.get((x, y))
         if known is None:
+            if len(self.table) >= PAIRS_KEPT:
+                self.table.clear()
             known = self.table[x, y] = self._arc(x, y, NEVER)
         return known
 
@@ -120,6 +147,10 @@ class TokenAutomaton:
         return found
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer:
     """Encodes and decodes text as the tokenizer file (JSON) describes: BPE with word ends.
 
@@ -140,46 +171,45 @@ class WordTokenizer:
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.specials = regex.compile(f"({'|'.join(names)})") if names else None
         self.letters = _byte_letters()
-        self.known: dict[bytes, tuple[bytes, bytes]] = {}
-        self.paths: dict[str, list[int]] = {}
+        # Both hold ids as bytes, the most compact form, which a piece of one word shares with the word.
+        self.known = Recent(WORDS_KEPT)
+        self.paths = Recent(WORDS_KEPT)
 
-    def _tokens(self, piece: str) -> Iterator[int]:
+    def _tokens(self, piece: str) -> Iterator[bytes]:
         for part in self.specials.split(piece) if self.specials else [piece]:
             if part in self.special:
-                yield self.special[part]
+                yield _as_bytes([self.special[part]])
                 continue
             # Character by character: a final capital sigma becomes an ordinary small one.
             plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
             for word in self.words.findall(plain.lower()):
-                yield from self._word(word)
+                yield self._word(word)
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         found = self.paths.get(word)
+        if found is None:
+            found = self.paths.again(word)
         if found is None:
             symbols = "".join(map(self.letters.__getitem__, word.encode()))
-            found = self.automaton.path(symbols, self.end)
-            if len(self.paths) >= WORDS_KEPT:
-                self.paths.clear()
-                self.automaton.table.clear()
+            found = _as_bytes(self.automaton.path(symbols, self.end))
             if len(word) <= LONGEST_KEPT:
-                self.paths[word] = found
+                self.paths.put(word, found)
         return found
 
-    def _piece(self, piece: bytes) -> tuple[bytes, bytes]:
-        """Ids and labels, each label with a space after it, of a text without ASCII white space."""
-        tokens = list(self._tokens(piece.decode()))
-        if len(self.known) >= WORDS_KEPT:
-            self.known.clear()
-        found = np.array(tokens, dtype="<u4").tobytes(), "".join(self.text[t] + " " for t in tokens).encode()
-        if len(piece) <= LONGEST_KEPT:
-            self.known[piece] = found
+    def _piece(self, piece: bytes) -> bytes:
+        """Ids of a text without ASCII white space."""
+        found = self.known.again(piece)
+        if found is None:
+            found = b"".join(self._tokens(piece.decode()))
+            if len(piece) <= LONGEST_KEPT:
+                self.known.put(piece, found)
         return found
 
     def encode(self, text: bytes | None) -> tuple[bytes, bytes]:
         """The ids as little-endian unsigned 32-bit integers, and the decoded text in UTF-8."""
         known, new = self.known.get, self._piece
-        found = [known(piece) or new(piece) for piece in (text or b"").split()]
-        return b"".join([ids for ids, _ in found]), b"".join([labels for _, labels in found])[:-1]
+        ids = b"".join([known(piece) or new(piece) for piece in (text or b"").split()])
+        return ids, " ".join(map(self.text.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).encode()
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(self.text[i] for i in ids if i in self.text)

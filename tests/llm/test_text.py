@@ -28,6 +28,21 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert row["decoded"] == row["again"] == library.decode(want, skip_special_tokens=False)
 
 
+def test_remembered_words_stay_few_while_frequent_ones_stay_known(monkeypatch):
+    monkeypatch.setattr(bpe, "WORDS_KEPT", 50)
+    monkeypatch.setattr(bpe, "PAIRS_KEPT", 50)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER), "rb") as file:
+        small = bpe.WordTokenizer(file.read())
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
+    for n in range(400):
+        text = f"often word{n}, x{n * n}"
+        ids, decoded = small.encode(text.encode())
+        want = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == want and decoded.decode() == library.decode(want, skip_special_tokens=False)
+        assert b"often" in small.known or b"often" in small.known.older
+        assert all(len(kept) + len(kept.older) <= 100 for kept in (small.known, small.paths)) and len(small.automaton.table) <= 50
+
+
 def test_likeness_estimates_weighted_jaccard(spark):
     words = [f"w{i}" for i in range(400)]
     docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(words)), (2, None)], "doc_id bigint, text string")
